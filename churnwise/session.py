@@ -50,3 +50,20 @@ def work_dir(spark: SparkSession, name: str) -> str:
     """A fresh folder for one job's intermediate tables, under the shared checkpoint folder."""
     base = ensure_checkpoint_dir(spark).rstrip("/")
     return f"{base}/churnwise-{name}-{uuid.uuid4().hex[:12]}"
+
+
+def make_importable(spark: SparkSession) -> None:
+    """Let Python workers import this package when it runs from a source checkout.
+
+    On a cluster the package is installed on the executors; from a checkout, the folder
+    that holds it is added to the workers' ``PYTHONPATH`` (Spark merges it with its own).
+    """
+    import os
+
+    import churnwise
+
+    parent = os.path.dirname(os.path.dirname(os.path.abspath(churnwise.__file__)))
+    env = spark.sparkContext.environment
+    paths = [p for p in env.get("PYTHONPATH", "").split(os.pathsep) if p]
+    if parent not in paths:
+        env["PYTHONPATH"] = os.pathsep.join([*paths, parent])
