@@ -33,13 +33,18 @@ def ensure_checkpoint_dir(spark: SparkSession, fallback: str | None = None) -> s
     """Return the shared checkpoint folder the cluster names in ``spark.checkpoint.dir``.
 
     The session setting wins.  ``fallback`` is used only when the session names none
-    (local tools and tests).
+    (local tools and tests); a local-mode session with neither gets a fresh folder on
+    this machine, which is only safe because local mode has no other machines.
     """
     sc = spark.sparkContext
     current = sc.getCheckpointDir()
     if current:
         return current
     configured = spark.conf.get("spark.checkpoint.dir", None) or fallback
+    if not configured and sc.master.startswith("local"):
+        import tempfile
+
+        configured = tempfile.mkdtemp(prefix="churnwise-checkpoints-")
     if not configured:
         raise RuntimeError("spark.checkpoint.dir is not set; jobs need a shared folder for checkpoints")
     sc.setCheckpointDir(configured)
