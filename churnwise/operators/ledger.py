@@ -28,13 +28,13 @@ def current_ledger(changes: DataFrame) -> DataFrame:
     live = life.where(F.col("_ins_seq").isNotNull() & (F.col("_del_seq").isNull() | (F.col("_del_seq") < F.col("_ins_seq"))))
     status = changes.where(F.col("op") == "status").select("id", F.col("seq").alias("_s_seq"), F.col("status").alias("_s"))
     later = status.join(live.select("id", "_ins_seq"), "id").where(F.col("_s_seq") > F.col("_ins_seq"))
-    last_status = later.groupBy("id").agg(F.max_by("_s", "_s_seq").alias("_last_status"))
+    last_status = later.groupBy("id").agg(F.max_by(F.struct("_s"), "_s_seq").alias("_last_status"))
     out = live.join(last_status, "id", "left")
     return out.select(
         "id",
         F.col("_rec.filename").alias("filename"),
         F.col("_rec.client_name").alias("client_name"),
-        F.coalesce("_last_status", "_rec.status").alias("status"),
+        F.when(F.col("_last_status").isNotNull(), F.col("_last_status._s")).otherwise(F.col("_rec.status")).alias("status"),
         F.col("_rec.timestamp").alias("timestamp"),
     )
 
@@ -46,11 +46,11 @@ def replay(changes: DataFrame) -> DataFrame:
     """
     w = Window.partitionBy("id").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
     life_op = F.when(F.col("op").isin("insert", "delete"), F.col("op"))
-    rec_status = F.when(F.col("op").isin("insert", "status"), F.col("status"))
+    rec_status = F.when(F.col("op").isin("insert", "status"), F.struct(F.col("status").alias("s")))
     ins_struct = F.when(F.col("op") == "insert", F.struct("filename", "client_name"))
     return (
         changes.withColumn("_last_life", F.last(life_op, ignorenulls=True).over(w))
-        .withColumn("_prev_status", F.last(rec_status, ignorenulls=True).over(w))
+        .withColumn("_prev_status", F.last(rec_status, ignorenulls=True).over(w)["s"])
         .withColumn("_prev_record", F.last(ins_struct, ignorenulls=True).over(w))
         .withColumn("had_record", F.coalesce(F.col("_last_life") == "insert", F.lit(False)))
     )

@@ -99,3 +99,11 @@ def validate_members(spark: SparkSession, root: str) -> DataFrame:
 def quarantined_members(spark: SparkSession, root: str) -> DataFrame:
     """The rows that validation sets aside, with the reasons."""
     return quarantine(table(spark, root, "member_exports"))
+
+
+def select_features(spark: SparkSession, root: str) -> DataFrame:
+    """The eight model features, in their fixed order, and the label of every valid member row."""
+    valid = load_valid_members(spark, root)
+    return valid.select(
+        "client_id", "source_file", "member_id", F.array(*[F.col(f) for f in FEATURES]).alias("features"), F.col(LABEL).alias("label")
+    )
