@@ -157,3 +157,87 @@ def client_kpis(spark: SparkSession, root: str) -> DataFrame:
         "latest_annual_recovery",
         "max_churn_rate",
     )
+
+
+def _scored_sql() -> str:
+    from .scoring import REFERENCE_MARGIN_SQL
+    from .watchlist import VALID_MEMBERS_SQL
+
+    return f"""
+WITH v AS ({VALID_MEMBERS_SQL}),
+s AS (
+  SELECT *, {REFERENCE_MARGIN_SQL} AS margin,
+         round_even(100.0e0 / (1.0e0 + exp(-{REFERENCE_MARGIN_SQL})) * 100, 0) / 100 AS churn_probability
+  FROM v
+), p AS (
+  SELECT *, churn_probability >= 70 AS listed,
+         round_even(churn_probability / 100.0e0 * membership_fee * 100, 0) / 100 AS short_term_var
+  FROM s
+)
+"""
+
+
+# Reference SQL (DuckDB) for the per-snapshot figures under the fixed model.
+SNAPSHOT_FIGURES_SQL = _scored_sql() + """
+SELECT client_id, source_file,
+       COUNT(*) AS total_members,
+       AVG(churned::DOUBLE) AS churn_mean,
+       CAST(SUM(CAST(membership_fee AS DECIMAL(28, 6))) AS DOUBLE) AS revenue_raw,
+       COUNT(*) FILTER (WHERE listed) AS watchlist_count,
+       CAST(SUM(CAST(short_term_var AS DECIMAL(20, 2))) FILTER (WHERE listed) AS DOUBLE) AS short_raw,
+       CAST(SUM(CAST(round_even(short_term_var * 12.0e0 * 100, 0) / 100 AS DECIMAL(20, 2))) FILTER (WHERE listed) AS DOUBLE) AS long_raw,
+       CAST(SUM(CAST(churn_probability AS DECIMAL(20, 2))) FILTER (WHERE listed) AS DOUBLE)
+         / COUNT(churn_probability) FILTER (WHERE listed) AS score_raw,
+       CAST(SUM(CAST(membership_fee AS DECIMAL(28, 6))) FILTER (WHERE listed) AS DOUBLE)
+         / COUNT(membership_fee) FILTER (WHERE listed) AS listed_fee_raw,
+       CAST(SUM(CAST(membership_fee AS DECIMAL(28, 6))) AS DOUBLE) / COUNT(membership_fee) AS fee_raw,
+       CAST(SUM(CAST(tenure_months AS DECIMAL(28, 6))) AS DOUBLE) / COUNT(tenure_months) AS tenure_raw
+FROM p GROUP BY client_id, source_file
+"""
+
+CHURN_RATE_SQL = f"""
+WITH f AS ({SNAPSHOT_FIGURES_SQL})
+SELECT client_id, source_file, total_members, round_even(churn_mean * 100 * 100, 0) / 100 AS churn_rate FROM f
+"""
+
+MONTHLY_REVENUE_SQL = f"""
+WITH f AS ({SNAPSHOT_FIGURES_SQL})
+SELECT client_id, source_file, round_even(revenue_raw * 100, 0) / 100 AS total_monthly_revenue FROM f
+"""
+
+EXPOSURE_TOTALS_SQL = f"""
+WITH f AS ({SNAPSHOT_FIGURES_SQL})
+SELECT client_id, source_file, watchlist_count,
+       round_even(COALESCE(short_raw, 0) * 100, 0) / 100 AS total_short_term_var,
+       round_even(COALESCE(long_raw, 0) * 100, 0) / 100 AS total_long_term_var,
+       round_even(score_raw * 100, 0) / 100 AS avg_risk_score
+FROM f
+"""
+
+RECOVERY_PROJECTION_SQL = f"""
+WITH f AS ({SNAPSHOT_FIGURES_SQL}),
+g AS (
+  SELECT client_id, source_file, CAST(floor(watchlist_count * 0.30e0) AS BIGINT) AS saveable_members, listed_fee_raw FROM f
+), h AS (
+  SELECT *, round_even(saveable_members * COALESCE(listed_fee_raw, 0) * 100, 0) / 100 AS monthly_recovery FROM g
+)
+SELECT client_id, source_file, 0.30e0 AS assumed_save_rate, saveable_members, monthly_recovery,
+       round_even(monthly_recovery * 12.0e0 * 100, 0) / 100 AS annual_recovery, CAST(12 AS INTEGER) AS long_term_months
+FROM h
+"""
+
+MEMBER_LTV_SQL = f"""
+WITH f AS ({SNAPSHOT_FIGURES_SQL})
+SELECT client_id, source_file, round_even(fee_raw * 100, 0) / 100 AS avg_monthly_fee,
+       round_even(tenure_raw * 10, 0) / 10 AS avg_tenure_months,
+       round_even(fee_raw * tenure_raw * 100, 0) / 100 AS avg_ltv
+FROM f
+"""
+
+RISK_DISTRIBUTION_SQL = _scored_sql() + """
+SELECT client_id, source_file,
+       CASE WHEN churn_probability > 90 THEN 'CRITICAL' WHEN churn_probability > 80 THEN 'HIGH'
+            WHEN churn_probability > 70 THEN 'ELEVATED' ELSE 'MONITOR' END AS risk_level,
+       COUNT(*) AS members
+FROM p WHERE listed GROUP BY 1, 2, 3
+"""

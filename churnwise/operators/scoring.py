@@ -52,3 +52,11 @@ def predict_class(spark: SparkSession, root: str) -> DataFrame:
     """Class 1 when the unrounded probability exceeds one half, that is margin > 0."""
     scored = score(load_valid_members(spark, root))
     return scored.select(*MEMBER_KEY, (F.col("margin") > 0).cast("int").alias("prediction"), LABEL)
+
+
+# Margin of the fixed reference model as DuckDB SQL, for the reference queries of the KPIs.
+REFERENCE_MARGIN_SQL = (
+    "(-2.0e0 + 0.009e0 * tenure_months + 0.237e0 * avg_monthly_visits + -1.618e0 * visits_last_30_days"
+    " + 0.729e0 * visits_prev_30_days + 1.637e0 * contract_type + 0.006e0 * age + 0.006e0 * membership_fee"
+    " + 0.583e0 * velocity)"
+)

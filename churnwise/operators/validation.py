@@ -19,10 +19,19 @@ MEMBER_COLUMNS = ("client_id", "source_file", "member_id", *FEATURES, LABEL)
 
 
 def flag_rows(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
-    """Distinct rows of each snapshot with their copy count and validity flags."""
+    """Distinct rows of each snapshot with their copy count and validity flags.
+
+    Rows are shuffled once, on (snapshot, member key): grouping exact copies and counting
+    the distinct rows of a member id both run on that partitioning.  Rows without a member
+    id take a hash of their content as key, so they spread over tasks instead of meeting
+    in one.
+    """
     cols = [*snapshot, "member_id", *FEATURES, LABEL]
-    distinct = members.select(*cols).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    per_key = Window.partitionBy(*snapshot, "member_id")
+    content = F.xxhash64(*[F.col(c) for c in cols]).cast("string")
+    keyed = members.select(*cols).withColumn("_pk", F.coalesce(F.col("member_id"), F.concat(F.lit("\u0000"), content)))
+    spread = keyed.repartition(*[F.col(c) for c in snapshot], F.col("_pk"))
+    distinct = spread.groupBy(*snapshot, "_pk", *cols[len(snapshot):]).agg(F.count(F.lit(1)).alias("_copies"))
+    per_key = Window.partitionBy(*snapshot, "_pk")
     key_rows = F.when(F.col("member_id").isNotNull(), F.count(F.lit(1)).over(per_key)).otherwise(F.lit(1))
     null_feature = F.lit(False)
     nan_feature = F.lit(False)
@@ -31,6 +40,7 @@ def flag_rows(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
         nan_feature = nan_feature | (F.col(f).isNotNull() & F.isnan(F.col(f)))
     flagged = (
         distinct.withColumn("_key_rows", key_rows)
+        .drop("_pk")
         .withColumn("null_member_id", F.col("member_id").isNull())
         .withColumn("null_feature", null_feature)
         .withColumn("nan_feature", nan_feature)

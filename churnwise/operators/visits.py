@@ -83,7 +83,7 @@ def resolve_ids(scans: DataFrame, current: DataFrame) -> DataFrame:
     joined = trimmed.join(spelled, ["client_id", "_lid"], "left")
     return joined.withColumn("known", F.col("_known_id").isNotNull()).withColumn(
         "member_id", F.coalesce("_known_id", "member_id")
-    ).drop("_lid", "_known_id")
+    ).drop("_known_id")
 
 
 def usable_scans(scans: DataFrame) -> DataFrame:
@@ -91,8 +91,14 @@ def usable_scans(scans: DataFrame) -> DataFrame:
 
 
 def collapse_double_scans(scans: DataFrame, gap_seconds: int = DOUBLE_SCAN_SECONDS) -> DataFrame:
-    """Keep a scan when it is a member's first or comes ``gap_seconds`` after the previous scan."""
-    w = Window.partitionBy("client_id", "member_id").orderBy("ts", "ingested_at", "door")
+    """Keep a scan when it is a member's first or comes ``gap_seconds`` after the previous scan.
+
+    When the scans carry ``_lid`` (the lower-cased id used to resolve them), the window
+    also partitions on it; ``_lid`` is a function of the member id, so the groups are the
+    same, and the window reuses the partitioning of the id-resolution join.
+    """
+    part = ["client_id", "_lid", "member_id"] if "_lid" in scans.columns else ["client_id", "member_id"]
+    w = Window.partitionBy(*part).orderBy("ts", "ingested_at", "door")
     prev = F.lag(F.unix_micros("ts")).over(w)
     keep = prev.isNull() | ((F.unix_micros("ts") - prev) >= F.lit(gap_seconds * 1_000_000))
     return scans.withColumn("_keep", keep).where("_keep").drop("_keep")
