@@ -37,7 +37,7 @@ REPORT_SCHEMA = (
     f"watchlist array<struct<{WATCH_ENTRY}>>"
 )
 
-NAN_TOKEN = r"(?<=[:\[,]\s{0,64})NaN(?=\s*[,}\]])"
+NAN_TOKEN = r"([:\[,]\s*)NaN(?=\s*[,}\]])"
 
 
 def is_report_key(path: Column) -> Column:
@@ -51,12 +51,15 @@ def client_of(path: Column) -> Column:
 
 def parse_reports(docs: DataFrame) -> DataFrame:
     """Readable reports under ``.json`` keys, with the parsed document in ``report``."""
-    body = F.regexp_replace(F.col("body"), NAN_TOKEN, "null")
-    keyed = docs.where(is_report_key(F.col("path"))).withColumn("_clean", body)
-    readable = keyed.where(F.json_object_keys("_clean").isNotNull())
-    return readable.withColumn("report", F.from_json("_clean", REPORT_SCHEMA)).withColumn(
-        "client_id", client_of(F.col("path"))
-    ).drop("_clean")
+    body = F.regexp_replace(F.col("body"), NAN_TOKEN, "$1null")
+    keyed = docs.where(is_report_key(F.col("path")))
+    parsed = keyed.select(
+        "*",
+        F.json_object_keys(body).isNotNull().alias("_object"),
+        F.from_json(body, REPORT_SCHEMA).alias("report"),
+        client_of(F.col("path")).alias("client_id"),
+    )
+    return parsed.where("_object").drop("_object")
 
 
 def read_reports(spark: SparkSession, root: str) -> DataFrame:
