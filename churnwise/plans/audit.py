@@ -186,6 +186,7 @@ def run_audit(
     file_date_format: str = "dd_MM_yyyy",
     pretty: bool = False,
     legacy: bool = False,
+    linear: str = "plain",
 ) -> DataFrame:
     """Audit every snapshot of ``members``; with ``out``, write quarantine, watchlist and reports there."""
     search = search or SearchConfig(audit=cfg, refuse_small_folds=False)
@@ -206,7 +207,7 @@ def run_audit(
     if out:
         quarantine(members).write.mode("overwrite").parquet(f"{out}/quarantine")
         verdict.write.mode("overwrite").parquet(f"{out}/validation")
-        attributed = explain_chosen(valid, res, winners)
+        attributed = explain_chosen(valid, res, winners, linear)
         explained = attach_top_drivers(attributed, cfg.top_n_drivers)
         scored_x = explained.join(probs.select(*SNAPSHOT, "member_id", "churn_probability"), list(MEMBER_KEY))
         watch = build_watchlist(scored_x, cfg.threshold, cfg.months)
@@ -238,6 +239,7 @@ def legacy_retention_audit(spark: SparkSession, root: str, as_of: date = DEFAULT
     summary = run_audit(
         table(spark, root, "member_exports"), DriverTexts.load(spark, root), cfg, search, champion_rule="holdout",
         out=out or work_dir(spark, "legacy-audit"), date_format="yyyy-MM-dd", file_date_format="yyyy-MM-dd", pretty=True, legacy=True,
+        linear="correlated",
     )
     return summary.withColumn("snapshot_date_text", F.date_format("snapshot_date", "yyyy-MM-dd"))
 
