@@ -208,9 +208,20 @@ def _explained_long(spark: SparkSession, root: str):
     return explained, texts, long_drivers(explained, texts)
 
 
-def macro_drivers(spark: SparkSession, root: str, n: int = 5) -> DataFrame:
-    """The features that most often raise members' risk, per snapshot, with prevalence."""
+def macro_drivers(spark: SparkSession, root: str, n: int = 5, scope: str = "all", threshold: float = 70.0) -> DataFrame:
+    """The features that most often raise members' risk, per snapshot, with prevalence.
+
+    ``scope="all"`` counts every valid member; ``scope="watchlist"`` only the listed ones.
+    """
     explained, _, longd = _explained_long(spark, root)
+    if scope == "watchlist":
+        from .scoring import score
+
+        listed = score(explained).where(F.col("churn_probability") >= F.lit(float(threshold))).select(*MEMBER_KEY)
+        explained = explained.join(listed, list(MEMBER_KEY), "left_semi")
+        longd = longd.join(listed, list(MEMBER_KEY), "left_semi")
+    elif scope != "all":
+        raise ValueError("scope must be 'all' or 'watchlist'")
     members = explained.groupBy(*SNAPSHOT).agg(F.count(F.lit(1)).alias("_members"))
     return macro_from(risk_raising(longd), members, n)
 

@@ -86,9 +86,18 @@ def watchlist(spark: SparkSession, root: str, threshold: float = 70.0, months: i
     return build_watchlist(scored_members(spark, root), threshold, months).select(*WATCH_COLUMNS)
 
 
-def pinned_watchlist(spark: SparkSession, root: str, threshold: float = 70.0, months: int = 12) -> DataFrame:
-    """Watchlist of each snapshot under the fixed reference model, ranked by revenue at risk."""
-    watch = build_watchlist(scored_members(spark, root), threshold, months).select(*WATCH_COLUMNS)
+def pinned_watchlist(
+    spark: SparkSession, root: str, threshold: float = 70.0, months: int = 12, active_only: bool = False
+) -> DataFrame:
+    """Watchlist of each snapshot under the fixed reference model, ranked by revenue at risk.
+
+    Members who already left are scored and listed like any other; ``active_only`` keeps
+    only those who have not.
+    """
+    scored = scored_members(spark, root)
+    if active_only:
+        scored = scored.where(F.col("churned") == 0)
+    watch = build_watchlist(scored, threshold, months).select(*WATCH_COLUMNS)
     return rank_watchlist(watch)
 
 
