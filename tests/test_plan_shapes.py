@@ -21,8 +21,10 @@ def test_plans_stay_in_the_jvm_and_windows_are_partitioned(spark, small, job):
     assert windows or job is kpis.exposure_totals
     for line in windows:
         # A window with no partition keys is allowed only over the ranking's per-task counts.
-        if "], [], [" in line:
-            assert "_rk_task" in line
+        first = line.split("windowspecdefinition(", 1)[1].split(",", 1)[0]
+        unpartitioned = first.startswith("specifiedwindowframe") or " ASC " in first or " DESC " in first
+        if unpartitioned:
+            assert first.startswith("_rk_task")
 
 
 def test_one_club_never_changes_another(spark, medium, scratch):
