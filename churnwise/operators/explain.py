@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from ..config import FEATURES, MEMBER_KEY, SNAPSHOT
 from ..functions.numeric import exact_mean, r
 from ..sources.tables import table
-from .scoring import REFERENCE_COEFFICIENTS
+from .scoring import PINNED_COEFFICIENTS
 from .validation import load_valid_members
 
 ATTRIBUTION = "attributions"
@@ -29,7 +29,7 @@ def feature_means(valid: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
 
 
 def attach_linear_attributions(
-    valid: DataFrame, coefficients: Sequence[float] = REFERENCE_COEFFICIENTS, snapshot=SNAPSHOT
+    valid: DataFrame, coefficients: Sequence[float] = PINNED_COEFFICIENTS, snapshot=SNAPSHOT
 ) -> DataFrame:
     """Add ``attributions``: ``beta_j * (x_j - mean_j)`` for each feature of a linear model."""
     means = feature_means(valid, snapshot)

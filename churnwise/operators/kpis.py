@@ -160,14 +160,14 @@ def client_kpis(spark: SparkSession, root: str) -> DataFrame:
 
 
 def _scored_sql() -> str:
-    from .scoring import REFERENCE_MARGIN_SQL
+    from .scoring import PINNED_MARGIN_SQL
     from .watchlist import VALID_MEMBERS_SQL
 
     return f"""
 WITH v AS ({VALID_MEMBERS_SQL}),
 s AS (
-  SELECT *, {REFERENCE_MARGIN_SQL} AS margin,
-         round_even(100.0e0 / (1.0e0 + exp(-{REFERENCE_MARGIN_SQL})) * 100, 0) / 100 AS churn_probability
+  SELECT *, {PINNED_MARGIN_SQL} AS margin,
+         round_even(100.0e0 / (1.0e0 + exp(-{PINNED_MARGIN_SQL})) * 100, 0) / 100 AS churn_probability
   FROM v
 ), p AS (
   SELECT *, churn_probability >= 70 AS listed,

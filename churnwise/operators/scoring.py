@@ -1,6 +1,6 @@
 """Scoring with a logistic model held as a coefficient list.
 
-The fixed reference model below is a rounded logistic fit on unscaled features.  Its
+The pinned model below is a rounded logistic fit on unscaled features.  Its
 margin starts at the intercept and adds the terms in feature order, in double precision.
 """
 
@@ -15,14 +15,14 @@ from ..config import FEATURES, LABEL, MEMBER_KEY
 from ..functions.numeric import r
 from .validation import load_valid_members
 
-# Fixed reference logistic model: intercept, then one coefficient per feature in FEATURES order.
-REFERENCE_INTERCEPT = -2.0
-REFERENCE_COEFFICIENTS = (0.009, 0.237, -1.618, 0.729, 1.637, 0.006, 0.006, 0.583)
+# Pinned logistic model: intercept, then one coefficient per feature in FEATURES order.
+PINNED_INTERCEPT = -2.0
+PINNED_COEFFICIENTS = (0.009, 0.237, -1.618, 0.729, 1.637, 0.006, 0.006, 0.583)
 
 
 def linear_margin(
-    coefficients: Sequence[float] = REFERENCE_COEFFICIENTS,
-    intercept: float = REFERENCE_INTERCEPT,
+    coefficients: Sequence[float] = PINNED_COEFFICIENTS,
+    intercept: float = PINNED_INTERCEPT,
     features: Sequence[str] = FEATURES,
 ) -> Column:
     """``intercept + c_1 x_1 + ... + c_8 x_8``, added left to right."""
@@ -44,7 +44,7 @@ def score(valid: DataFrame, margin: Column | None = None) -> DataFrame:
 
 
 def score_members(spark: SparkSession, root: str) -> DataFrame:
-    """Churn probability (0-100) of every valid member under the fixed reference model."""
+    """Churn probability (0-100) of every valid member under the pinned model."""
     return score(load_valid_members(spark, root)).select(*MEMBER_KEY, "margin", "churn_probability", LABEL)
 
 
@@ -54,8 +54,8 @@ def predict_class(spark: SparkSession, root: str) -> DataFrame:
     return scored.select(*MEMBER_KEY, (F.col("margin") > 0).cast("int").alias("prediction"), LABEL)
 
 
-# Margin of the fixed reference model as DuckDB SQL, for the reference queries of the KPIs.
-REFERENCE_MARGIN_SQL = (
+# Margin of the pinned model as DuckDB SQL, for the SQL of the KPI queries.
+PINNED_MARGIN_SQL = (
     "(-2.0e0 + 0.009e0 * tenure_months + 0.237e0 * avg_monthly_visits + -1.618e0 * visits_last_30_days"
     " + 0.729e0 * visits_prev_30_days + 1.637e0 * contract_type + 0.006e0 * age + 0.006e0 * membership_fee"
     " + 0.583e0 * velocity)"

@@ -60,17 +60,20 @@ def membership_current(spark: SparkSession, root: str) -> DataFrame:
 
 
 def upsert_memberships(current: DataFrame | None, exports: DataFrame, path: str) -> DataFrame:
-    """Merge new exports into a current membership table written at ``path``; returns the new table.
+    """Merge new exports into the current membership table; writes a new version and returns it.
 
     The merge reduces the union of the old table and the new exports with the same
-    latest-wins rule, so applying the same exports twice leaves the table as it was.
+    latest-wins rule, so applying the same exports twice leaves the content as it was.
+    Versions go to ``<path>/version=<n>``; earlier versions are kept.
     """
+    from ..sources.tables import next_version
+
     rows = exports.select(*MEMBERSHIP_COLUMNS)
     if current is not None:
         rows = current.select(*MEMBERSHIP_COLUMNS).unionByName(rows)
-    merged = latest_memberships(rows)
-    merged.write.mode("overwrite").parquet(path)
-    return exports.sparkSession.read.parquet(path)
+    target = next_version(exports.sparkSession, path)
+    latest_memberships(rows).write.mode("errorifexists").parquet(target)
+    return exports.sparkSession.read.parquet(target)
 
 
 # ---------------------------------------------------------------- check-ins

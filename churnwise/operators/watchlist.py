@@ -89,7 +89,7 @@ def watchlist(spark: SparkSession, root: str, threshold: float = 70.0, months: i
 def pinned_watchlist(
     spark: SparkSession, root: str, threshold: float = 70.0, months: int = 12, active_only: bool = False
 ) -> DataFrame:
-    """Watchlist of each snapshot under the fixed reference model, ranked by revenue at risk.
+    """Watchlist of each snapshot under the pinned model, ranked by revenue at risk.
 
     Members who already left are scored and listed like any other; ``active_only`` keeps
     only those who have not.

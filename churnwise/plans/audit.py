@@ -64,7 +64,7 @@ def figures_report(scored: DataFrame, texts: DriverTexts, cfg: AuditConfig, attr
 
 
 def report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), threshold: float = 70.0, save_rate: float = 0.30, months: int = 12) -> DataFrame:
-    """Per-snapshot report figures under the fixed reference model."""
+    """Per-snapshot report figures under the pinned model."""
     from ..operators.validation import load_valid_members
 
     cfg = AuditConfig(threshold=threshold, save_rate=save_rate, months=months)
@@ -205,14 +205,14 @@ def run_audit(
         "winner", r("cv_score", 4).alias("cv_score"), F.col("test_recall"), F.col("watchlist_count"),
     )
     if out:
-        quarantine(members).write.mode("overwrite").parquet(f"{out}/quarantine")
-        verdict.write.mode("overwrite").parquet(f"{out}/validation")
+        _replace_clubs(quarantine(members), f"{out}/quarantine")
+        _replace_clubs(verdict, f"{out}/validation")
         attributed = explain_chosen(valid, res, winners, linear)
         explained = attach_top_drivers(attributed, cfg.top_n_drivers)
         scored_x = explained.join(probs.select(*SNAPSHOT, "member_id", "churn_probability"), list(MEMBER_KEY))
         watch = build_watchlist(scored_x, cfg.threshold, cfg.months)
         watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions"))
-        watch.write.mode("overwrite").partitionBy("client_id").parquet(f"{out}/watchlist")
+        _replace_clubs(watch, f"{out}/watchlist")
         watch = members.sparkSession.read.parquet(f"{out}/watchlist")
         rep = figures_report(scored, texts, cfg, attributed)
         docs = document(rep, watch, _model_struct(res, winners), cfg, F.col("model.winner"), date_format, legacy)
@@ -225,6 +225,17 @@ def run_audit(
     return summary
 
 
+def _replace_clubs(rows: DataFrame, path: str) -> None:
+    """Write rows partitioned by club, replacing only the clubs written (a rerun replaces its own output)."""
+    spark = rows.sparkSession
+    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        rows.write.mode("overwrite").partitionBy("client_id").parquet(path)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
+
+
 def retention_audit(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None) -> DataFrame:
     """Audit every member snapshot file; reports, watchlist and quarantine go to ``out`` (or a fresh work folder)."""
     cfg = AuditConfig(as_of=as_of)

@@ -1,7 +1,7 @@
 """Publishing club reports as JSON documents.
 
 Each club's newest member files are taken together as one snapshot, figured and listed
-with the fixed reference model, and written as one document per club and run date.
+with the pinned model, and written as one document per club and run date.
 Documents are stored partitioned by club and file name, so a rerun on the same date
 replaces that club's document and leaves earlier dates in place.
 """
@@ -32,7 +32,7 @@ def newest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     )
 
 
-def _reference_model(scored: DataFrame) -> DataFrame:
+def _pinned_model(scored: DataFrame) -> DataFrame:
     c = confusion(scored.withColumn("prediction", (F.col("margin") > 0).cast("int")))
     from ..functions.numeric import r
 
@@ -40,7 +40,7 @@ def _reference_model(scored: DataFrame) -> DataFrame:
         *SNAPSHOT,
         F.struct(
             F.lit("Logistic").alias("winner"),
-            F.create_map(F.lit("model"), F.lit("reference")).alias("best_params"),
+            F.create_map(F.lit("model"), F.lit("pinned")).alias("best_params"),
             F.lit(None).cast("double").alias("cv_recall"),
             r(F.coalesce(recall_col(), F.lit(0.0)), 4).alias("test_recall"),
             r(F.coalesce(precision_col(), F.lit(0.0)), 4).alias("precision"),
@@ -58,7 +58,7 @@ def club_documents(spark: SparkSession, root: str, cfg: AuditConfig, date_format
     rep = figures_report(scored, texts, cfg, attributed)
     watch = build_watchlist(attach_top_drivers(scored, cfg.top_n_drivers), cfg.threshold, cfg.months)
     watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions"))
-    return document(rep, watch, _reference_model(scored), cfg, F.lit("Logistic"), date_format)
+    return document(rep, watch, _pinned_model(scored), cfg, F.lit("Logistic"), date_format)
 
 
 def write_client_report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None) -> DataFrame:

@@ -23,3 +23,17 @@ TABLES = (
 def table(spark: SparkSession, root: str, name: str) -> DataFrame:
     """Read one stored table under ``root``."""
     return spark.read.parquet(f"{root.rstrip('/')}/{name}.parquet")
+
+
+def next_version(spark: SparkSession, path: str) -> str:
+    """``<path>/version=<n>`` for the first ``n`` not yet written; versions are never replaced."""
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(path)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    n = 0
+    if fs.exists(root):
+        for status in fs.listStatus(root):
+            name = status.getPath().getName()
+            if name.startswith("version=") and name[8:].isdigit():
+                n = max(n, int(name[8:]) + 1)
+    return f"{path.rstrip('/')}/version={n}"
