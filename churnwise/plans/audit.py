@@ -211,9 +211,8 @@ def run_audit(
         explained = attach_top_drivers(attributed, cfg.top_n_drivers)
         scored_x = explained.join(probs.select(*SNAPSHOT, "member_id", "churn_probability"), list(MEMBER_KEY))
         watch = build_watchlist(scored_x, cfg.threshold, cfg.months)
-        watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions"))
+        watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions")).checkpoint(eager=True)
         _replace_clubs(watch, f"{out}/watchlist")
-        watch = members.sparkSession.read.parquet(f"{out}/watchlist")
         rep = figures_report(scored, texts, cfg, attributed)
         docs = document(rep, watch, _model_struct(res, winners), cfg, F.col("model.winner"), date_format, legacy)
         name = F.format_string(file_format, F.date_format(F.lit(cfg.as_of), file_date_format))

@@ -37,3 +37,9 @@ def next_version(spark: SparkSession, path: str) -> str:
             if name.startswith("version=") and name[8:].isdigit():
                 n = max(n, int(name[8:]) + 1)
     return f"{path.rstrip('/')}/version={n}"
+
+
+def path_exists(spark: SparkSession, path: str) -> bool:
+    jvm = spark.sparkContext._jvm
+    p = jvm.org.apache.hadoop.fs.Path(path)
+    return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))

@@ -49,3 +49,11 @@ def test_model_search_marks_one_best_and_one_winner(spark, medium):
 def test_newest_snapshot_takes_all_files_of_the_latest_date(spark, small):
     snap = newest_snapshots(spark, small)
     assert snap.select("client_id").distinct().count() == snap.select("source_file").distinct().count()
+
+
+def test_audit_with_no_accepted_snapshot_returns_no_rows(spark, small, scratch):
+    from churnwise.plans.audit import retention_audit
+
+    out = os.path.join(scratch, "audit")
+    assert retention_audit(spark, small, out=out).count() == 0
+    assert os.path.isdir(os.path.join(out, "validation"))
