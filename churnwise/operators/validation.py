@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import FEATURES, LABEL, REQUIRED_COLUMNS, SNAPSHOT
-from ..functions.numeric import is_bad_number
 from ..sources.tables import table
 
 MEMBER_COLUMNS = ("client_id", "source_file", "member_id", *FEATURES, LABEL)

@@ -13,7 +13,6 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, FEATURES
-from ..functions.numeric import r
 from ..functions.ranking import number_rows
 from ..sources.tables import table
 

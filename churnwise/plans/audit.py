@@ -8,7 +8,6 @@ is collected to the driver.
 
 from __future__ import annotations
 
-from dataclasses import replace
 from datetime import date, datetime
 
 from pyspark.sql import Column, DataFrame, SparkSession

@@ -9,7 +9,6 @@ batch view of the log, across batch boundaries and restarts.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import IntegerType, LongType, StringType, StructField, StructType, TimestampType
 
 from ..operators.ledger import current_ledger
