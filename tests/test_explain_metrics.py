@@ -6,6 +6,7 @@ from churnwise.operators.metrics import report_rows
 
 
 def test_macro_drivers_count_rounded_positive_impacts(spark):
+    # Made-up drivers of three members for the test.
     rows = [
         ("1", 1, "velocity", 0.9, "a"), ("1", 2, "contract_type", 0.5, "m"), ("1", 3, "age", -0.2, "x"),
         ("2", 1, "velocity", 0.3, "a"), ("2", 2, "tenure_months", -0.25, "t"), ("2", 3, "age", 0.1, "g"),

@@ -54,6 +54,7 @@ def test_file_and_report_dates(spark):
 
 
 def test_reports_skip_unreadable_bodies(spark):
+    # Made-up report bodies for the test, deliberately broken: NaN, truncated, empty, error text, wrong suffix.
     docs = [
         ("a/payloads/r1.json", '{"meta":{"total_members":"12","client_name":"a"},"summary":{"churn_rate":NaN},"watchlist":[]}'),
         ("a/payloads/r2.json", '{"meta":{"total_members":12'),
