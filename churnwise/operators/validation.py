@@ -66,7 +66,11 @@ def quarantine(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
 
 
 def validation_summary(members: DataFrame, snapshot=SNAPSHOT, min_class_rows: int = 5) -> DataFrame:
-    """One row per snapshot with the counts of each kind of bad row and the verdict."""
+    """One row per snapshot with the counts of each kind of bad row and the verdict.
+
+    ``rows`` and the per-kind counts count stored rows (copies included); ``valid_rows``
+    counts distinct valid rows and ``duplicate_keys`` member ids.
+    """
     flagged = flag_rows(members, snapshot)
     present = [
         F.max(F.col(c).isNotNull().cast("int")).alias(f"_has_{c}") for c in sorted(REQUIRED_COLUMNS)
@@ -74,10 +78,15 @@ def validation_summary(members: DataFrame, snapshot=SNAPSHOT, min_class_rows: in
     counts = flagged.groupBy(*snapshot).agg(
         F.sum("_copies").alias("rows"),
         F.sum(F.col("_copies") - 1).alias("repeated_rows"),
-        F.count_if(F.col("null_member_id")).alias("null_member_id"),
-        F.count_if(F.col("null_feature")).alias("null_features"),
-        F.count_if(F.col("nan_feature")).alias("nan_features"),
-        F.count_if(F.col("bad_label")).alias("bad_labels"),
+        *[
+            F.sum(F.when(F.col(flag), F.col("_copies")).otherwise(F.lit(0))).alias(name)
+            for flag, name in (
+                ("null_member_id", "null_member_id"),
+                ("null_feature", "null_features"),
+                ("nan_feature", "nan_features"),
+                ("bad_label", "bad_labels"),
+            )
+        ],
         F.count_distinct(F.when(F.col("duplicate_key"), F.col("member_id"))).alias("duplicate_keys"),
         F.count_if(F.col("is_valid")).alias("valid_rows"),
         F.count_if(F.col("is_valid") & (F.col(LABEL) == 1)).alias("_valid_pos"),
