@@ -149,3 +149,58 @@ SELECT *, round_even(short_term_var * 12.0 * 100, 0) / 100 AS long_term_var,
             ORDER BY round_even(short_term_var * 12.0 * 100, 0) / 100 DESC, member_id) AS INTEGER) AS rank
 FROM w
 """
+
+
+def _scored_members_sql() -> str:
+    from .scoring import PINNED_MARGIN_SQL
+
+    return f"""
+WITH v AS ({VALID_MEMBERS_SQL}),
+s AS (
+  SELECT *, {PINNED_MARGIN_SQL} AS margin,
+         round_even(100.0e0 / (1.0e0 + exp(-{PINNED_MARGIN_SQL})) * 100, 0) / 100 AS churn_probability
+  FROM v
+), p AS (
+  SELECT *, churn_probability >= 70 AS listed,
+         round_even(churn_probability / 100.0e0 * membership_fee * 100, 0) / 100 AS short_term_var,
+         CASE WHEN churn_probability > 90 THEN 'CRITICAL' WHEN churn_probability > 80 THEN 'HIGH'
+              WHEN churn_probability > 70 THEN 'ELEVATED' ELSE 'MONITOR' END AS risk_level
+  FROM s
+), l AS (
+  SELECT *, round_even(short_term_var * 12.0e0 * 100, 0) / 100 AS long_term_var FROM p
+)
+"""
+
+
+# Reference SQL (DuckDB) for the per-member watchlist queries of the pinned model.
+SCORED_MEMBERS_SQL = _scored_members_sql()
+
+WATCHLIST_FILTER_SQL = SCORED_MEMBERS_SQL + "SELECT client_id, source_file, member_id, churn_probability FROM l WHERE listed"
+
+SHORT_TERM_VAR_SQL = SCORED_MEMBERS_SQL + "SELECT client_id, source_file, member_id, churn_probability, membership_fee, short_term_var FROM l"
+
+LONG_TERM_VAR_SQL = SCORED_MEMBERS_SQL + "SELECT client_id, source_file, member_id, short_term_var, long_term_var FROM l"
+
+RISK_LEVEL_SQL = SCORED_MEMBERS_SQL + "SELECT client_id, source_file, member_id, churn_probability, risk_level FROM l"
+
+WATCHLIST_SQL = SCORED_MEMBERS_SQL + """
+SELECT client_id, source_file, member_id, churn_probability, risk_level, membership_fee, short_term_var, long_term_var
+FROM l WHERE listed
+"""
+
+RANKED_WATCHLIST_SQL = SCORED_MEMBERS_SQL + """
+SELECT client_id, source_file, member_id, long_term_var,
+       ROW_NUMBER() OVER (ORDER BY long_term_var DESC, client_id, source_file, member_id) AS global_rank,
+       ROW_NUMBER() OVER (PARTITION BY client_id ORDER BY long_term_var DESC, source_file, member_id) AS client_rank
+FROM l WHERE listed
+"""
+
+RISK_SHARES_SQL = SCORED_MEMBERS_SQL + """, d AS (
+  SELECT client_id, source_file, risk_level, COUNT(*) AS members FROM l WHERE listed GROUP BY 1, 2, 3
+)
+SELECT client_id, source_file, risk_level, members,
+       round_even(members::DOUBLE / SUM(members) OVER (PARTITION BY client_id, source_file) * 100 * 10, 0) / 10 AS share_pct,
+       CAST(ROW_NUMBER() OVER (PARTITION BY client_id, source_file ORDER BY
+            CASE risk_level WHEN 'CRITICAL' THEN 1 WHEN 'HIGH' THEN 2 WHEN 'ELEVATED' THEN 3 ELSE 4 END) AS INTEGER) AS position
+FROM d
+"""
