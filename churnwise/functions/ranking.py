@@ -7,6 +7,10 @@ partition on the grouping and ordering keys (Spark samples the bounds, so a hot
 split over many tasks), number rows inside each task, and add the count of rows that
 earlier tasks hold for the same group.  Only a table of per-task counts is combined, and
 it has at most (tasks + groups) rows.
+
+The ordered rows are checkpointed once, so the per-task counts and the positions come
+from the same materialised partitioning (range bounds are sampled, and a second
+evaluation could sample differently), and a lost executor recomputes nothing upstream.
 """
 
 from __future__ import annotations
@@ -34,7 +38,10 @@ def number_rows(
     ``order`` must be a total order within a group (end it with the key columns), so the
     numbering is the same on every run and for every partitioning of the input.
     """
+    from ..session import ensure_checkpoint_dir
+
     spark = df.sparkSession
+    ensure_checkpoint_dir(spark)
     n = num_partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
     order_cols = [_as_col(c) for c in order]
     part_cols = [F.col(c) for c in partition]
@@ -43,6 +50,7 @@ def number_rows(
         .sortWithinPartitions(*part_cols, *order_cols)
         .withColumn("_rk_task", F.spark_partition_id())
         .withColumn("_rk_pos", F.monotonically_increasing_id())
+        .checkpoint(eager=True)
     )
     counts = ordered.groupBy("_rk_task", *partition).agg(
         F.min("_rk_pos").alias("_rk_first"), F.count(F.lit(1)).alias("_rk_n")
