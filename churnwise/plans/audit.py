@@ -67,7 +67,8 @@ def report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), t
     from ..operators.validation import load_valid_members
 
     cfg = AuditConfig(threshold=threshold, save_rate=save_rate, months=months)
-    valid = load_valid_members(spark, root)
+    # The valid rows feed the figures, the risk mix and the drivers; materialise them once.
+    valid = load_valid_members(spark, root).checkpoint(eager=True)
     scored = score(valid)
     texts = DriverTexts.load(spark, root)
     rep = figures_report(scored, texts, cfg, attach_linear_attributions(valid))
