@@ -108,7 +108,8 @@ def ranked_watchlist(spark: SparkSession, root: str, threshold: float = 70.0, mo
     return rank_watchlist(ranked, partition=("client_id",), name="client_rank", dtype="bigint")
 
 
-# Reference SQL (DuckDB) for the watchlist of the fixed model over member_exports.
+# Reference SQL (DuckDB) for the watchlist of the pinned model over member_exports.
+# NaN is tested through its text form: on Parquet views DuckDB's isnan() can miss it.
 VALID_MEMBERS_SQL = """
 WITH d AS (
   SELECT DISTINCT client_id, source_file, member_id, tenure_months, avg_monthly_visits,
@@ -119,14 +120,14 @@ WITH d AS (
 )
 SELECT * EXCLUDE (key_rows) FROM k
 WHERE member_id IS NOT NULL AND key_rows = 1 AND churned IN (0, 1)
-  AND tenure_months IS NOT NULL AND NOT isnan(tenure_months)
-  AND avg_monthly_visits IS NOT NULL AND NOT isnan(avg_monthly_visits)
-  AND visits_last_30_days IS NOT NULL AND NOT isnan(visits_last_30_days)
-  AND visits_prev_30_days IS NOT NULL AND NOT isnan(visits_prev_30_days)
-  AND contract_type IS NOT NULL AND NOT isnan(contract_type)
-  AND age IS NOT NULL AND NOT isnan(age)
-  AND membership_fee IS NOT NULL AND NOT isnan(membership_fee)
-  AND velocity IS NOT NULL AND NOT isnan(velocity)
+  AND tenure_months IS NOT NULL AND lower(CAST(tenure_months AS VARCHAR)) <> 'nan'
+  AND avg_monthly_visits IS NOT NULL AND lower(CAST(avg_monthly_visits AS VARCHAR)) <> 'nan'
+  AND visits_last_30_days IS NOT NULL AND lower(CAST(visits_last_30_days AS VARCHAR)) <> 'nan'
+  AND visits_prev_30_days IS NOT NULL AND lower(CAST(visits_prev_30_days AS VARCHAR)) <> 'nan'
+  AND contract_type IS NOT NULL AND lower(CAST(contract_type AS VARCHAR)) <> 'nan'
+  AND age IS NOT NULL AND lower(CAST(age AS VARCHAR)) <> 'nan'
+  AND membership_fee IS NOT NULL AND lower(CAST(membership_fee AS VARCHAR)) <> 'nan'
+  AND velocity IS NOT NULL AND lower(CAST(velocity AS VARCHAR)) <> 'nan'
 """
 
 PINNED_WATCHLIST_SQL = f"""

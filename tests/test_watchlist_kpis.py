@@ -63,6 +63,6 @@ def test_save_rate_product_is_taken_in_double(spark):
 def test_pinned_watchlist_matches_reference_sql(spark, medium):
     got = sorted(tuple(r) for r in pinned_watchlist(spark, medium).collect())
     con = duckdb.connect()
-    con.execute(f"CREATE TABLE member_exports AS SELECT * FROM read_parquet('{medium}/member_exports.parquet')")
+    con.execute(f"CREATE VIEW member_exports AS SELECT * FROM read_parquet('{medium}/member_exports.parquet')")
     expect = sorted(tuple(r) for r in con.execute(PINNED_WATCHLIST_SQL).fetchall())
     assert got == expect
