@@ -53,9 +53,23 @@ def latest_memberships(exports: DataFrame) -> DataFrame:
     return best.select("_m.*")
 
 
-def membership_current(spark: SparkSession, root: str) -> DataFrame:
-    """Current membership row of every member, from all exports."""
-    return latest_memberships(table(spark, root, "memberships"))
+def membership_current(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
+    """Current membership row of every member, from all exports.
+
+    With ``table_path`` the exports are merged into the current membership table kept there
+    (a new version per merge; see ``upsert_memberships``) and that table is returned.
+    """
+    exports = table(spark, root, "memberships")
+    if table_path is None:
+        return latest_memberships(exports)
+    from ..sources.tables import path_exists
+
+    versions = None
+    if path_exists(spark, table_path):
+        versions = spark.read.parquet(table_path)
+        latest = versions.agg(F.max("version")).first()[0]
+        versions = versions.where(F.col("version") == latest).drop("version")
+    return upsert_memberships(versions, exports, table_path)
 
 
 def upsert_memberships(current: DataFrame | None, exports: DataFrame, path: str) -> DataFrame:

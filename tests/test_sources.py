@@ -68,3 +68,22 @@ def test_reports_skip_unreadable_bodies(spark):
     assert set(got) == {"a/payloads/r1.json", "b/payloads/r6.json"}
     a = got["a/payloads/r1.json"].report
     assert a.meta.total_members is None and a.meta.client_name == "a" and a.summary.churn_rate is None and a.watchlist == []
+
+
+def test_landing_appends_one_ledger_insert_per_file_once(spark, small, scratch):
+    from churnwise.sources.members import land_raw_files
+
+    out = f"{scratch}/landed"
+    land_raw_files(spark, small, out=out).count()
+    first = spark.read.parquet(f"{out}/_ledger").count()
+    land_raw_files(spark, small, out=out).count()
+    assert spark.read.parquet(f"{out}/_ledger").count() == first
+
+
+def test_membership_upsert_is_idempotent(spark, small, scratch):
+    from churnwise.operators.visits import membership_current
+
+    path = f"{scratch}/current"
+    a = {tuple(r) for r in membership_current(spark, small, table_path=path).collect()}
+    b = {tuple(r) for r in membership_current(spark, small, table_path=path).collect()}
+    assert a == b == {tuple(r) for r in membership_current(spark, small).collect()}
