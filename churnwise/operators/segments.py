@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..config import MEMBER_KEY, SNAPSHOT
 from ..functions.numeric import exact_sum, r
 from ..functions.ranking import number_rows
-from .visits import membership_current
+from ..sources.tables import table
+from .visits import latest_memberships
 from .watchlist import price, scored_members
 
 
@@ -46,7 +47,7 @@ def segment_table(scored: DataFrame, current: DataFrame, threshold: float = 70.0
 
 def segment_risk(spark: SparkSession, root: str, threshold: float = 70.0) -> DataFrame:
     """Churn and revenue at risk by age band and by postcode district."""
-    return segment_table(scored_members(spark, root), membership_current(spark, root), threshold)
+    return segment_table(scored_members(spark, root), latest_memberships(table(spark, root, "memberships")), threshold)
 
 
 def ltv_priority(spark: SparkSession, root: str) -> DataFrame:

@@ -109,9 +109,17 @@ def load_valid_members(spark: SparkSession, root: str) -> DataFrame:
     return valid_members(table(spark, root, "member_exports"))
 
 
-def validate_members(spark: SparkSession, root: str) -> DataFrame:
-    """Per snapshot file: counts of each kind of bad row and whether it can be modelled."""
-    return validation_summary(table(spark, root, "member_exports"))
+def validate_members(spark: SparkSession, root: str, quarantine_path: str | None = None) -> DataFrame:
+    """Per snapshot file: counts of each kind of bad row and whether it can be modelled.
+
+    The invalid rows, with their reasons, are written to ``quarantine_path`` (a fresh work
+    folder by default), partitioned by club.
+    """
+    from ..session import work_dir
+
+    members = table(spark, root, "member_exports")
+    quarantine(members).write.mode("errorifexists").partitionBy("client_id").parquet(quarantine_path or work_dir(spark, "quarantine"))
+    return validation_summary(members)
 
 
 def quarantined_members(spark: SparkSession, root: str) -> DataFrame:

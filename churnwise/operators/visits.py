@@ -56,14 +56,15 @@ def latest_memberships(exports: DataFrame) -> DataFrame:
 def membership_current(spark: SparkSession, root: str, table_path: str | None = None) -> DataFrame:
     """Current membership row of every member, from all exports.
 
-    With ``table_path`` the exports are merged into the current membership table kept there
-    (a new version per merge; see ``upsert_memberships``) and that table is returned.
+    The exports are merged into the current membership table kept at ``table_path`` (a
+    fresh work folder by default; a new version per merge, see ``upsert_memberships``)
+    and that table is returned.
     """
-    exports = table(spark, root, "memberships")
-    if table_path is None:
-        return latest_memberships(exports)
+    from ..session import work_dir
     from ..sources.tables import path_exists
 
+    exports = table(spark, root, "memberships")
+    table_path = table_path or work_dir(spark, "memberships")
     versions = None
     if path_exists(spark, table_path):
         versions = spark.read.parquet(table_path)
@@ -129,7 +130,7 @@ def clean_checkins(checkins: DataFrame, current: DataFrame) -> DataFrame:
 
 def checkin_dedup(spark: SparkSession, root: str) -> DataFrame:
     """Door scans cleaned into one row per visit, member ids resolved against memberships."""
-    return clean_checkins(table(spark, root, "checkins"), membership_current(spark, root))
+    return clean_checkins(table(spark, root, "checkins"), latest_memberships(table(spark, root, "memberships")))
 
 
 # ---------------------------------------------------------------- features as of a moment
@@ -182,7 +183,7 @@ def features_as_of(current: DataFrame, visits: DataFrame, as_of: datetime = DEFA
 
 def member_features(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, window_days: int = 30) -> DataFrame:
     """Model features and label of every current member, derived from check-ins as of a moment."""
-    current = membership_current(spark, root)
+    current = latest_memberships(table(spark, root, "memberships"))
     visits = clean_checkins(table(spark, root, "checkins"), current)
     return features_as_of(current, visits, as_of, window_days)
 
@@ -237,7 +238,7 @@ def attendance_signals(current: DataFrame, visits: DataFrame, as_of: datetime =
 
 def attendance_patterns(spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF) -> DataFrame:
     """Behavioural churn signals of every current member as of a moment."""
-    current = membership_current(spark, root)
+    current = latest_memberships(table(spark, root, "memberships"))
     visits = clean_checkins(table(spark, root, "checkins"), current)
     return attendance_signals(current, visits, as_of)
 
@@ -277,7 +278,7 @@ def monthly_movement(visits: DataFrame, current: DataFrame, first: date = date(2
 
 def member_activity_monthly(spark: SparkSession, root: str) -> DataFrame:
     """Monthly attendance and membership movement per club, 2025-01 to 2026-06."""
-    current = membership_current(spark, root)
+    current = latest_memberships(table(spark, root, "memberships"))
     visits = clean_checkins(table(spark, root, "checkins"), current)
     return monthly_movement(visits, current)
 
@@ -359,7 +360,7 @@ def daily_watchlist(
     from .scoring import score
     from .watchlist import build_watchlist
 
-    current = membership_current(spark, root)
+    current = latest_memberships(table(spark, root, "memberships"))
     visits = clean_checkins(table(spark, root, "checkins"), current)
     feats = daily_features(current, visits, first, last, window_days)
     complete = feats
