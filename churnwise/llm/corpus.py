@@ -35,6 +35,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+#: A table of at most this many short rows is sent to every task; a larger one is shuffled.
+SMALL_ROWS = 1_000_000
+
+
+def small_side(df: DataFrame) -> DataFrame:
+    """Mark a stored table of keys and numbers for broadcast if it is small enough, by counting it."""
+    return F.broadcast(df) if df.count() <= SMALL_ROWS else df
+
+
 def training_texts(
     documents: DataFrame, classes: DataFrame, per_class: int, max_chars: int
 ) -> list[tuple[str, object]]:
@@ -44,13 +53,12 @@ def training_texts(
     are taken, in the order of a hash of their id; texts over ``max_chars`` are left out of
     the sample (they are scored like all others).  Null texts and labels are skipped.
     """
-    order = Window.partitionBy("label").orderBy(F.xxhash64("doc_id"), "doc_id")
-    chosen = (
-        classes.where("doc_id IS NOT NULL AND label IS NOT NULL")
-        .withColumn("_n", F.row_number().over(order))
-        .where(F.col("_n") <= per_class)
-        .select("doc_id", "label")
-    )
+    chosen = classes.where("doc_id IS NOT NULL AND label IS NOT NULL").select("doc_id", "label", F.xxhash64("doc_id").alias("_order"))
+    # First the foremost of each of many parts of a label, so that no task sorts a whole label.
+    for part in ([F.pmod("_order", F.lit(997))], []):
+        place = F.row_number().over(Window.partitionBy("label", *part).orderBy("_order", "doc_id"))
+        chosen = chosen.withColumn("_n", place).where(F.col("_n") <= (-(-10 * per_class // 997) if part else per_class))
+    chosen = chosen.select("doc_id", "label")
     texts = documents.select("doc_id", "text").where(F.length("text").between(1, max_chars))
     rows = texts.join(F.broadcast(chosen), "doc_id").select("doc_id", "text", "label").collect()
     return [(r.text, r.label) for r in sorted(rows, key=lambda r: (r.doc_id, r.text, str(r.label)))]

@@ -149,7 +149,7 @@ def predict(texts: list[str | None], net: Network) -> list[tuple[str, float]]:
     return out
 
 
-def fit_language(documents: DataFrame, per_language: int = 500, max_chars: int = 50_000) -> Network:
+def fit_language(documents: DataFrame, per_language: int = 500, max_chars: int = 20_000) -> Network:
     """Train on at most ``per_language`` texts of each language in ``documents`` (``lang`` not null)."""
     texts = training_texts(documents, documents.select("doc_id", F.col("lang").alias("label")), per_language, max_chars)
     texts = [(t, lang) for t, lang in texts if has_letter(t)]

@@ -229,7 +229,7 @@ def fit_weights(rows: np.ndarray, labels: np.ndarray, steps: int = 30) -> np.nda
     return w
 
 
-def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 3000, max_chars: int = 50_000) -> tuple[dict[str, float], set[str], np.ndarray]:
+def fit_toxicity(documents: DataFrame, labels: DataFrame, per_class: int = 2000, max_chars: int = 20_000) -> tuple[dict[str, float], set[str], np.ndarray]:
     """Learn lexicon and weights from at most ``per_class`` texts of each label.
 
     ``labels`` has ``doc_id`` and ``toxic``; rows with a null in either are skipped, and a
