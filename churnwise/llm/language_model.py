@@ -32,7 +32,7 @@ from ..session import make_importable
 from .corpus import fold, read_table, stored
 
 #: Documents whose n-grams are asked for together.
-BLOCK = 4096
+BLOCK = 2048
 #: Weight of the shorter context's estimate, in words.
 PRIOR = 20.0
 ADDED = 0.1

@@ -3,7 +3,7 @@
 Documents longer than a sequence are cut; full pieces fill sequences of their own.  The rest
 are placed largest first, each into the open sequence it fills most tightly.  Sequences carry
 bit maps of the sources and duplicate clusters they hold: no two documents of one cluster share a
-sequence, and no more than two of one source.  If the tightest sequence conflicts, the search
+sequence, and no more than four of one source.  If the tightest sequence conflicts, the search
 goes on to the next larger remaining space until a compatible one is found.
 
 Documents are spread over shards of a few thousand by a hash, and each shard is packed by
@@ -23,6 +23,8 @@ from .corpus import read_table, stored, word_count
 CAPACITY = 2048
 #: Documents packed together.
 SHARD = 4096
+#: Documents of one source in a sequence.
+PER_SOURCE = 4
 PACKED = "doc_id long, piece int, start long, size int, source string, cluster long, sequence string, place int"
 
 
@@ -33,8 +35,7 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int) -> tuple[list[int
     words left when they were added; a bin that has been filled since is skipped and dropped.
     """
     left: list[int] = []
-    once: list[int] = []
-    twice: list[int] = []
+    sources: list[list[int]] = []
     clusters: list[int] = []
     waiting: list[list[int]] = [[] for _ in range(capacity + 1)]
     spaces = 0
@@ -55,7 +56,7 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int) -> tuple[list[int
             row = waiting[space]
             for i in range(first, len(row)):
                 b = row[i]
-                if left[b] == space and not (twice[b] & s or clusters[b] & c):
+                if left[b] == space and not (sources[b][-1] & s or clusters[b] & c):
                     chosen, first = b, i
                     break
             else:
@@ -66,15 +67,15 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int) -> tuple[list[int
         if chosen is None:
             chosen = len(left)
             left.append(capacity)
-            once.append(0)
-            twice.append(0)
+            sources.append([0] * PER_SOURCE)
             clusters.append(0)
         last, at = item, (space, first)
         bins.append(chosen)
         offsets.append(capacity - left[chosen])
         left[chosen] -= size
-        twice[chosen] |= once[chosen] & s
-        once[chosen] |= s
+        # The k-th map has the sources that occur more than k times.
+        k = next(k for k, held in enumerate(sources[chosen]) if not held & s)
+        sources[chosen][k] |= s
         clusters[chosen] |= c
         if left[chosen]:
             waiting[left[chosen]].append(chosen)

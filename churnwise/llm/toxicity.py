@@ -281,3 +281,11 @@ def score_documents(spark: SparkSession, root: str) -> DataFrame:
         "t.quoted",
         "t.misspelled",
     )
+
+
+def keep_clean(documents: DataFrame, labels: DataFrame) -> DataFrame:
+    """Documents that score below one half, with their columns; the model learns from all ``labels``."""
+    make_importable(documents.sparkSession)
+    model = fit_toxicity(documents, labels)
+    scored = documents.select(F.struct("*").alias("row"), toxicity(F.col("text"), model)["score"].alias("score"))
+    return scored.where("score < 0.5").select("row.*")
