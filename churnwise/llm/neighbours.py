@@ -206,8 +206,8 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     queries = stored(usable.where(is_query), "queries")
     blocks = -(-queries.count() // BLOCK) or 1
     # Every block of queries meets every shard.
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).withColumn("shard", F.explode(F.sequence(F.lit(0), F.lit(shards - 1))).cast("long"))
-    ready = graphs.withColumn("block", F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))).cast("long"))
+    asked = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
+    ready = graphs.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
     found = ready.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(search_shard(k), FOUND)
     best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
