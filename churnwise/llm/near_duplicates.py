@@ -162,12 +162,14 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     pairs = stored(led.select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b")).distinct(), "pairs")
     links = stored(verify(pairs, documents), "verified")
     roots = components(links)
-    meet = meetings(groups, roots).join(signed.select("key", "sketch").dropDuplicates(["key"]), "key")
+    meet = meetings(groups, roots).join(signed.dropDuplicates(["key"]), "key")
     meet = stored(meet, "meetings")
-    minor = meet.where("root <> largest").select("band", F.col("key").alias("x"), F.col("root").alias("of"), F.col("sketch").alias("xs"))
+    minor = meet.where("root <> largest").select(F.col("band").alias("xband"), F.col("key").alias("x"), F.col("root").alias("of"), F.col("sketch").alias("xs"), F.col("bands").alias("xb"))
     apart = reduce(add, [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("xs", F.lit(i)))) for i in range(BANDS * ROWS // 64)])
     across = (F.col("root") != F.col("of")) & ((F.col("root") == F.col("largest")) | (F.col("key") < F.col("x"))) & (apart <= APART)
-    met = minor.alias("m").join(meet, (F.col("m.band") == meet["band"]) & across)
+    # Two texts that share several bands meet in the first of them only.
+    first = F.get(F.array_compact(F.zip_with("bands", "xb", lambda p, q: F.when(p == q, p))), F.lit(0)) == F.col("band")
+    met = minor.join(meet, (F.col("xband") == F.col("band")) & across & first)
     new = met.select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
     return components(links.unionByName(stored(verify(stored(new, "pairs"), documents), "verified")))
 
