@@ -3,7 +3,7 @@
 A rule is a pattern over the lower-cased words of a text, with a keyword that must occur
 before the pattern is tried, a label and a priority.  The rules are made from a table of
 license families: each family's names, versions and spellings of a version.  Where
-detections overlap, one that lies within a detection of a stronger rule is dropped, so
+detections overlap, one that lies within a detection of a stronger or longer rule is dropped, so
 "apache license version 2.0" gives ``apache-2.0`` and not a second, vaguer finding.
 """
 
@@ -131,12 +131,11 @@ def scan(text: str | None) -> tuple[int, int, int | None, int | None, str, str,
     if not present and b"license" not in joined:
         return len(words), 0, None, None, "", "", 0.0
     base = [(m.start(), m.end(), label) for pattern, label in BASE for m in pattern.finditer(joined)]
+    found = [(r.priority, m.start() - m.end(), m.start(), m.end(), r) for r in rules() if r.keyword in present for m in r.pattern.finditer(joined)]
     kept: list[tuple[int, int, str, float]] = []
-    for rule in rules():
-        if rule.keyword in present:
-            for m in rule.pattern.finditer(joined):
-                if not any(a <= m.start() and m.end() <= b for a, b, *_ in kept):
-                    kept.append((m.start(), m.end(), rule.label, rule.weight))
+    for _, _, start, end, rule in sorted(found, key=lambda f: f[:3]):
+        if not any(a <= start and end <= b for a, b, *_ in kept):
+            kept.append((start, end, rule.label, rule.weight))
     starts = [joined.count(b" ", 0, f(b[0] for b in base)) - 1 for f in (min, max)] if base else [None, None]
     own = {label for *_, label in base}
     doubt = 1.0
