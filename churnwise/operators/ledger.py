@@ -112,19 +112,17 @@ def new_inserts(files: DataFrame, changes: DataFrame, top: int) -> DataFrame:
 def ledger_append(spark: SparkSession, root: str, log_path: str | None = None) -> DataFrame:
     """Register uploaded files missing from the ledger as PENDING inserts.
 
-    With ``log_path`` (a Parquet change table) the inserts are checked against and
-    appended to that log; otherwise they are checked against the stored change log and
-    appended to a fresh work folder.  The appended rows are returned, so a second run on
-    the same log finds nothing new.
+    The inserts are appended to ``log_path`` (a Parquet change table; a fresh work folder by
+    default) unless that log or the stored change log has them.  The appended rows are
+    returned, so a second run on the same log finds nothing new.
     """
     from ..session import work_dir
     from ..sources.tables import path_exists
 
     files = table(spark, root, "upload_files")
+    changes = table(spark, root, "upload_changes")
     if log_path and path_exists(spark, log_path):
-        changes = spark.read.parquet(log_path)
-    else:
-        changes = table(spark, root, "upload_changes")
+        changes = changes.unionByName(spark.read.parquet(log_path))
     log_path = log_path or work_dir(spark, "ledger")
     top = top_seq(changes)
     new_inserts(files, changes, top).write.mode("append").parquet(log_path)

@@ -111,7 +111,8 @@ class WatchlistStream:
         if not exists(self.spark, self.table):
             schema = "file_id bigint, client_id string, member_id string, churn_probability double, risk_level string, short_term_var double, long_term_var double, rank int"
             return self.spark.createDataFrame([], schema)
-        return self.spark.read.parquet(self.table).select(*cols)
+        # Partition values come back in the narrowest type that holds them.
+        return self.spark.read.parquet(self.table).withColumn("file_id", F.col("file_id").cast("bigint")).select(*cols)
 
 
 def run_ingest_stream(spark: SparkSession, files_path: str, base: str, max_files: int | None = None) -> IngestStream:
