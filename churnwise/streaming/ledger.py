@@ -13,7 +13,7 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from ..operators.ledger import current_ledger
 from ..session import work_dir
-from .tables import bucket_of, file_stream, merge_keys, read_or_empty, run_available_now
+from .tables import bucket_of, file_stream, keyed_rows, merge_keys, read_or_empty, run_available_now
 
 CHANGE_SCHEMA = StructType([
     StructField("seq", LongType()), StructField("op", StringType()), StructField("id", LongType()),
@@ -48,7 +48,7 @@ class LedgerStream:
             new.write.mode("append").partitionBy("bucket").parquet(self.log_path)
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.ledger_path, LEDGER_SCHEMA).drop("bucket")
+        return keyed_rows(self.spark, self.ledger_path, LEDGER_SCHEMA, ["id"]).drop("bucket")
 
 
 def run_ledger_stream(spark: SparkSession, changes_path: str, base: str, max_files: int | None = None) -> LedgerStream:

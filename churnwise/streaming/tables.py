@@ -10,6 +10,7 @@ again, and a restart from the stream checkpoint re-reads no file.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -36,6 +37,12 @@ def read_or_empty(spark: SparkSession, path: str, schema: StructType) -> DataFra
     return spark.createDataFrame([], schema)
 
 
+def keyed_rows(spark: SparkSession, path: str, schema: StructType, keys: Sequence[str]) -> DataFrame:
+    """The rows of a keyed table, without the keyless row that stands for an emptied bucket."""
+    has_key = reduce(lambda a, b: a | b, [F.col(k).isNotNull() for k in keys])
+    return read_or_empty(spark, path, schema).where(has_key)
+
+
 def replace_buckets(content: DataFrame, path: str) -> None:
     """Write ``content`` (with a ``bucket`` column) over exactly the buckets it holds."""
     spark = content.sparkSession
@@ -58,16 +65,18 @@ def merge_keys(
     """Replace the rows of the ``affected`` keys by ``fresh`` (rows for those keys) in the table.
 
     ``affected`` holds the merge keys plus ``bucket``; ``fresh`` has the table schema plus ``bucket``.
+    Dynamic overwrite replaces only the buckets it writes, so a bucket that loses its last row
+    is written with one row without a key.
     """
     keys = list(keys)
     full = schema if "bucket" in schema.names else StructType([*schema.fields, StructField("bucket", IntegerType())])
-    old = read_or_empty(spark, path, full)
+    old = keyed_rows(spark, path, full, keys)
     touched = affected.select("bucket").distinct()
     kept = old.join(touched, "bucket", "left_semi").join(affected.select(*keys), keys, "left_anti")
     content = kept.unionByName(fresh.select(*kept.columns)).checkpoint(eager=True)
-    if content.isEmpty():
-        return
-    replace_buckets(content, path)
+    emptied = touched.join(content.select("bucket").distinct(), "bucket", "left_anti")
+    blank = [F.lit(None).cast(f.dataType).alias(f.name) for f in content.schema if f.name != "bucket"]
+    replace_buckets(content.unionByName(emptied.select("bucket", *blank)), path)
 
 
 def run_available_now(stream: DataFrame, on_batch, checkpoint: str) -> None:

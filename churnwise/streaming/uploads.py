@@ -12,12 +12,14 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType, TimestampType
 
 from ..config import MEMBER_KEY
+from ..operators.ledger import new_inserts, top_seq
 from ..operators.scoring import score
 from ..operators.validation import valid_members
 from ..operators.watchlist import build_watchlist, rank_watchlist
 from ..session import work_dir
 from ..sources.members import MEMBER_VALUE_COLUMNS, header_names, missing_member_columns, parse_member_csv
-from .tables import exists, file_stream, run_available_now
+from ..sources.tables import table
+from .tables import exists, file_stream, read_or_empty, run_available_now
 
 REGISTRY_SCHEMA = StructType([
     StructField("file_id", LongType()), StructField("client_id", StringType()), StructField("filename", StringType()),
@@ -25,6 +27,12 @@ REGISTRY_SCHEMA = StructType([
     StructField("missing_columns", StringType()),
 ])
 
+INSERT_SCHEMA = StructType([
+    StructField("seq", LongType()), StructField("op", StringType()), StructField("id", LongType()),
+    StructField("filename", StringType()), StructField("client_name", StringType()), StructField("status", StringType()),
+    StructField("timestamp", TimestampType()), StructField("batch", LongType()),
+])
+
 
 def _overwrite_partitions(rows: DataFrame, path: str, cols) -> None:
     spark = rows.sparkSession
@@ -45,10 +53,14 @@ def _new_files(spark: SparkSession, batch: DataFrame, registry: str) -> DataFram
 
 
 class IngestStream:
-    """Lands each new upload's member rows and registers it in the ledger (PENDING)."""
+    """Lands each new upload's member rows and registers it in the ledger (PENDING).
 
-    def __init__(self, spark: SparkSession, base: str):
+    The inserts are numbered above ``last_seq``, the end of the change log they continue.
+    """
+
+    def __init__(self, spark: SparkSession, base: str, last_seq: int = 0):
         self.spark = spark
+        self.last_seq = last_seq
         self.base = base.rstrip("/")
         self.landed = f"{self.base}/landed"
         self.registry = f"{self.base}/registry"
@@ -59,7 +71,7 @@ class IngestStream:
         if files.isEmpty():
             return
         rows = parse_member_csv(files, keep=("file_id", "client_id", "filename"))
-        _overwrite_partitions(rows.select("client_id", "filename", "file_id", "line_no", *MEMBER_VALUE_COLUMNS), self.landed, ("client_id", "filename"))
+        _overwrite_partitions(rows.select("client_id", "filename", "file_id", "line_no", *MEMBER_VALUE_COLUMNS), self.landed, ("client_id", "filename", "file_id"))
         counts = rows.groupBy("file_id").agg(F.count(F.lit(1)).alias("member_rows"))
         headers = header_names(files).select("file_id", missing_member_columns(F.col("header")).alias("missing_columns"))
         reg = files.select("file_id", "client_id", "filename", F.lit("PENDING").alias("status"), F.col("uploaded_at").alias("registered_at"))
@@ -67,11 +79,9 @@ class IngestStream:
             "file_id", "client_id", "filename", "status", "registered_at",
             F.coalesce("member_rows", F.lit(0)).cast("bigint").alias("member_rows"), "missing_columns",
         )
-        inserts = files.select(
-            F.col("file_id").alias("id"), F.lit("insert").alias("op"), "filename", F.col("client_id").alias("client_name"),
-            F.lit("PENDING").alias("status"), F.col("uploaded_at").alias("timestamp"), F.lit(batch_id).cast("long").alias("batch"),
-        )
-        _overwrite_partitions(inserts, self.changes, ("batch",))
+        earlier = read_or_empty(self.spark, self.changes, INSERT_SCHEMA).where(F.col("batch") != batch_id)
+        inserts = new_inserts(files, earlier, max(self.last_seq, top_seq(earlier)))
+        _overwrite_partitions(inserts.withColumn("batch", F.lit(batch_id).cast("long")), self.changes, ("batch",))
         _overwrite_partitions(reg.withColumn("batch", F.lit(batch_id).cast("long")), self.registry, ("batch",))
 
     def result(self) -> DataFrame:
@@ -115,8 +125,10 @@ class WatchlistStream:
         return self.spark.read.parquet(self.table).withColumn("file_id", F.col("file_id").cast("bigint")).select(*cols)
 
 
-def run_ingest_stream(spark: SparkSession, files_path: str, base: str, max_files: int | None = None) -> IngestStream:
-    job = IngestStream(spark, base)
+def run_ingest_stream(
+    spark: SparkSession, files_path: str, base: str, max_files: int | None = None, last_seq: int = 0
+) -> IngestStream:
+    job = IngestStream(spark, base, last_seq)
     run_available_now(file_stream(spark, files_path, max_files), job.on_batch, f"{job.base}/_checkpoint")
     return job
 
@@ -129,7 +141,10 @@ def run_watchlist_stream(spark: SparkSession, files_path: str, base: str, max_fi
 
 def incremental_ingest(spark: SparkSession, root: str, base: str | None = None) -> DataFrame:
     """Land and register each uploaded file once, as the uploads stream in."""
-    job = run_ingest_stream(spark, f"{root.rstrip('/')}/upload_files.parquet", base or work_dir(spark, "ingest"))
+    job = run_ingest_stream(
+        spark, f"{root.rstrip('/')}/upload_files.parquet", base or work_dir(spark, "ingest"),
+        last_seq=top_seq(table(spark, root, "upload_changes")),
+    )
     return job.result()
 
 

@@ -17,7 +17,7 @@ from pyspark.sql.types import BooleanType, DateType, IntegerType, LongType, Stri
 from ..operators.visits import collapse_double_scans, latest_memberships, resolve_ids, usable_scans
 from ..session import work_dir
 from ..sources.tables import table
-from .tables import bucket_of, file_stream, merge_keys, read_or_empty, run_available_now
+from .tables import bucket_of, file_stream, keyed_rows, merge_keys, read_or_empty, run_available_now
 
 SCAN_SCHEMA = StructType([
     StructField("client_id", StringType()), StructField("member_id", StringType()), StructField("ts", TimestampType()),
@@ -78,7 +78,7 @@ class WeeklyVisits:
         _append_batch(fresh, self.scans_path, batch_id)
 
     def result(self) -> DataFrame:
-        return read_or_empty(self.spark, self.weekly_path, WEEK_SCHEMA).drop("bucket")
+        return keyed_rows(self.spark, self.weekly_path, WEEK_SCHEMA, KEY).drop("bucket")
 
     def late_rows(self) -> DataFrame:
         return self.spark.read.parquet(self.late_path)

@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from churnwise.operators.ledger import current_ledger
 from churnwise.operators.visits import clean_checkins, latest_memberships
 from churnwise.sources.tables import table
-from churnwise.streaming.ledger import run_ledger_stream
-from churnwise.streaming.uploads import run_ingest_stream, run_watchlist_stream
+from churnwise.streaming.ledger import LedgerStream, run_ledger_stream
+from churnwise.streaming.uploads import IngestStream, run_ingest_stream, run_watchlist_stream
 from churnwise.streaming.visits import run_weekly_visits, weekly
 
 
@@ -71,3 +71,24 @@ def test_upload_streams_process_each_file_once(spark, small, scratch):
     watch = run_watchlist_stream(spark, path, os.path.join(scratch, "watch"))
     n = watch.result().count()
     assert run_watchlist_stream(spark, path, os.path.join(scratch, "watch")).result().count() == n
+
+
+def test_a_later_delete_empties_the_ledger(spark, scratch):
+    job = LedgerStream(spark, os.path.join(scratch, "ledger"))
+    columns = "seq long, op string, id long, filename string, client_name string, status string, timestamp timestamp"
+    job.on_batch(spark.createDataFrame([(1, "insert", 7, "a.csv", "club", "PENDING", None)], columns), 0)
+    assert [r.id for r in job.result().collect()] == [7]
+    job.on_batch(spark.createDataFrame([(2, "delete", 7, None, None, None, None)], columns), 1)
+    assert job.result().count() == 0
+    job.on_batch(spark.createDataFrame([(3, "insert", 7, "b.csv", "club", "PENDING", None)], columns), 2)
+    assert [r.filename for r in job.result().collect()] == ["b.csv"]
+
+
+def test_files_of_one_name_stay_apart_and_inserts_are_numbered(spark, scratch):
+    job = IngestStream(spark, os.path.join(scratch, "ingest"), last_seq=40)
+    columns = "file_id long, client_id string, filename string, uploaded_at timestamp, content string"
+    text = "member_id,age\nm1,30\nm2,40"  # invented members
+    for batch, file_id in enumerate((1, 2, 2)):
+        job.on_batch(spark.createDataFrame([(file_id, "club", "a.csv", None, text)], columns), batch)
+    assert spark.read.parquet(job.landed).groupBy("file_id").count().orderBy("file_id").collect() == [(1, 2), (2, 2)]
+    assert [tuple(r) for r in spark.read.parquet(job.changes).select("seq", "id").orderBy("seq").collect()] == [(41, 1), (42, 2)]
