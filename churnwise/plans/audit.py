@@ -9,6 +9,7 @@ is collected to the driver.
 from __future__ import annotations
 
 from datetime import date, datetime
+from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -31,7 +32,7 @@ from ..operators.selection import SearchConfig, champions, model_search
 from ..operators.validation import flag_rows, quarantine, validation_summary
 from ..operators.watchlist import build_watchlist, rank_watchlist
 from ..session import work_dir
-from ..sources.tables import table
+from ..sources.tables import place_files, table
 
 PIPELINE_VERSION = "churnwise-0.1.0"
 
@@ -85,16 +86,16 @@ def report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), t
 # ---------------------------------------------------------------- report documents
 
 
-def document(rep: DataFrame, watch: DataFrame, model: DataFrame, cfg: AuditConfig, model_type: Column, date_format: str, legacy: bool = False) -> DataFrame:
-    """One JSON-ready report struct per snapshot (meta, summary, projection, LTV, model, watchlist)."""
-    entries = [
-        "member_id", "churn_probability", "risk_level", "membership_fee", "short_term_var", "long_term_var",
-        *[f"driver_{k}{s}" for k in (1, 2, 3) for s in ("", "_impact", "_label")],
-    ]
-    wl = watch.groupBy(*SNAPSHOT).agg(
-        F.sort_array(F.collect_list(F.struct(F.col("rank"), *[F.col(c) for c in entries]))).alias("_wl")
-    )
-    joined = rep.join(wl, list(SNAPSHOT), "left").join(model, list(SNAPSHOT), "left")
+#: What a report document says of each listed member.
+ENTRY_COLUMNS = (
+    "member_id", "churn_probability", "risk_level", "membership_fee", "short_term_var", "long_term_var",
+    *[f"driver_{k}{s}" for k in (1, 2, 3) for s in ("", "_impact", "_label")],
+)
+
+
+def document(rep: DataFrame, model: DataFrame, cfg: AuditConfig, model_type: Column, date_format: str, legacy: bool = False) -> DataFrame:
+    """One JSON-ready report struct per snapshot; its last field, the watchlist, is filled in on writing."""
+    joined = rep.join(model, list(SNAPSHOT), "left")
     at = F.lit(cfg.as_of)
     meta = [
         F.date_format(F.current_timestamp(), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS").alias("generated_at"),
@@ -126,32 +127,39 @@ def document(rep: DataFrame, watch: DataFrame, model: DataFrame, cfg: AuditConfi
         F.struct("assumed_save_rate", "saveable_members", "monthly_recovery", "annual_recovery", "long_term_months").alias("recovery_projection"),
         F.struct("avg_monthly_fee", "avg_tenure_months", "avg_ltv").alias("member_ltv"),
         F.col("model").alias("model"),
-        F.coalesce(F.transform("_wl", lambda e: e.dropFields("rank")), F.array()).alias("watchlist"),
+        F.array().cast("array<string>").alias("watchlist"),
     )
     return joined.select(*SNAPSHOT, doc.alias("doc"))
 
 
-def write_documents(docs: DataFrame, out: str, folder: Column, name: Column, pretty: bool = False) -> DataFrame:
-    """Write one JSON text per document under ``out``, partitioned by club and file name.
+def write_documents(docs: DataFrame, watch: DataFrame, out: str, path: Column, pretty: bool = False) -> DataFrame:
+    """Write each report as one JSON file at ``<out>/<path>``; return the club and path of each.
 
-    Rewriting a (club, file name) partition replaces it (dynamic partition overwrite), so a
-    second run on the same date replaces that report and leaves other dates alone.  A
-    failed write raises.
+    Listed members are lines of their own, written in rank order, so no row holds a whole
+    watchlist.  The files are written aside and then moved into place, which replaces a report
+    of the same path and leaves all others alone.  A failed write raises.
     """
-    spark = docs.sparkSession
     opts = {"ignoreNullFields": "false"}
     if pretty:
         opts["pretty"] = "true"
-    text = docs.select(
-        F.col("client_id"), name.alias("file"), F.to_json("doc", opts).alias("value"), folder.alias("path")
+    first = watch.groupBy(*SNAPSHOT).agg(F.min("rank").alias("_first"))
+    docs = docs.select(*SNAPSHOT, path.alias("path"), F.to_json("doc", opts).alias("_text"))
+    docs = docs.join(first, list(SNAPSHOT), "left").withColumn("_file", F.xxhash64("path")).checkpoint(eager=True)
+    opening = F.regexp_replace("_text", r"\]\s*\}$", "")
+    ends = docs.select("_file", F.explode(F.array(
+        F.struct(F.lit(-1).cast("bigint").alias("line"), opening.alias("value")),
+        F.struct(F.lit(2**63 - 1).alias("line"), F.lit("]}").alias("value")),
+    )).alias("_end")).select("_file", "_end.*")
+    comma = F.when(F.col("rank") == F.col("_first"), "").otherwise(",")
+    entries = watch.join(docs.select(*SNAPSHOT, "_file", "_first"), list(SNAPSHOT)).select(
+        "_file", F.col("rank").cast("bigint").alias("line"), F.concat(comma, F.to_json(F.struct(*ENTRY_COLUMNS), opts)).alias("value")
     )
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        text.select("client_id", "file", "value").write.mode("overwrite").partitionBy("client_id", "file").text(out)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-    return text.select("client_id", "path")
+    staged = f"{out.rstrip('/')}/_staged-{uuid4().hex}"
+    lines = ends.unionByName(entries).repartition("_file").sortWithinPartitions("_file", "line")
+    lines.select("_file", "value").write.partitionBy("_file").text(staged)
+    names = {f"_file={d['_file']}": d["path"] for d in docs.select("_file", "path").toLocalIterator()}
+    place_files(docs.sparkSession, staged, out, names)
+    return docs.select("client_id", "path")
 
 
 # ---------------------------------------------------------------- the audit
@@ -214,13 +222,11 @@ def run_audit(
         watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions")).checkpoint(eager=True)
         _replace_clubs(watch, f"{out}/watchlist")
         rep = figures_report(scored, texts, cfg, attributed)
-        docs = document(rep, watch, _model_struct(res, winners), cfg, F.col("model.winner"), date_format, legacy)
-        name = F.format_string(file_format, F.date_format(F.lit(cfg.as_of), file_date_format))
-        docs = docs.withColumn("_snap", F.substring_index("source_file", "/", -1))
-        write_documents(
-            docs, f"{out}/reports", F.concat_ws("/", "client_id", F.lit("payloads"), name),
-            F.concat(F.col("_snap"), F.lit("@"), name), pretty,
-        )
+        docs = document(rep, _model_struct(res, winners), cfg, F.col("model.winner"), date_format, legacy)
+        # A club may send several member files, so the report is named by its file as well as the date.
+        source = F.regexp_replace(F.substring_index("source_file", "/", -1), r"\.[^.]*$", "")
+        name = F.format_string(file_format, F.concat_ws("_", F.date_format(F.lit(cfg.as_of), file_date_format), source))
+        write_documents(docs, watch, f"{out}/reports", F.concat_ws("/", "client_id", F.lit("payloads"), name), pretty)
     return summary
 
 

@@ -2,7 +2,7 @@
 
 Each club's newest member files are taken together as one snapshot, figured and listed
 with the pinned model, and written as one document per club and run date.
-Documents are stored partitioned by club and file name, so a rerun on the same date
+Each document is one file under the club's folder, so a rerun on the same date
 replaces that club's document and leaves earlier dates in place.
 """
 
@@ -50,23 +50,25 @@ def _pinned_model(scored: DataFrame) -> DataFrame:
     )
 
 
-def club_documents(spark: SparkSession, root: str, cfg: AuditConfig, date_format: str) -> DataFrame:
-    valid = valid_members(newest_snapshots(spark, root))
+def club_documents(spark: SparkSession, root: str, cfg: AuditConfig, date_format: str) -> tuple[DataFrame, DataFrame]:
+    """The report document of each club, and the ranked watchlist that goes into it."""
+    # The valid rows feed the figures, the drivers and the watchlist; materialise them once.
+    valid = valid_members(newest_snapshots(spark, root)).checkpoint(eager=True)
     texts = DriverTexts.load(spark, root)
     attributed = attach_linear_attributions(valid)
     scored = score(attributed)
     rep = figures_report(scored, texts, cfg, attributed)
     watch = build_watchlist(attach_top_drivers(scored, cfg.top_n_drivers), cfg.threshold, cfg.months)
     watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions"))
-    return document(rep, watch, _pinned_model(scored), cfg, F.lit("Logistic"), date_format)
+    return document(rep, _pinned_model(scored), cfg, F.lit("Logistic"), date_format), watch
 
 
 def write_client_report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None) -> DataFrame:
     """Publish one compact JSON report per club under its payload area, named by the run date."""
     cfg = AuditConfig(as_of=as_of)
-    docs = club_documents(spark, root, cfg, "dd/MM/yyyy")
+    docs, watch = club_documents(spark, root, cfg, "dd/MM/yyyy")
     name = F.format_string("results_%s.json", F.date_format(F.lit(as_of), "dd_MM_yyyy"))
-    written = write_documents(docs, out or work_dir(spark, "payloads"), F.concat_ws("/", "client_id", F.lit("payloads"), name), name)
+    written = write_documents(docs, watch, out or work_dir(spark, "payloads"), F.concat_ws("/", "client_id", F.lit("payloads"), name))
     return written.select("client_id", "path", F.date_format(F.lit(as_of), "dd/MM/yyyy").alias("snapshot_date"))
 
 
@@ -74,7 +76,7 @@ def write_report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.dat
     """Write one indented JSON report per club under a local output folder."""
     cfg = AuditConfig(as_of=as_of)
     base = (out or work_dir(spark, "reports")).rstrip("/")
-    docs = club_documents(spark, root, cfg, "yyyy-MM-dd")
+    docs, watch = club_documents(spark, root, cfg, "yyyy-MM-dd")
     name = F.format_string("results_%s.json", F.date_format(F.lit(as_of), "yyyy-MM-dd"))
-    written = write_documents(docs, base, F.concat_ws("/", F.lit(base), "client_id", name), name, pretty=True)
-    return written.select("client_id", "path", F.date_format(F.lit(as_of), "yyyy-MM-dd").alias("snapshot_date"))
+    written = write_documents(docs, watch, base, F.concat_ws("/", "client_id", name), pretty=True)
+    return written.select("client_id", F.concat_ws("/", F.lit(base), "path").alias("path"), F.date_format(F.lit(as_of), "yyyy-MM-dd").alias("snapshot_date"))

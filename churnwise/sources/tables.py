@@ -43,3 +43,23 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     jvm = spark.sparkContext._jvm
     p = jvm.org.apache.hadoop.fs.Path(path)
     return bool(p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p))
+
+
+def place_files(spark: SparkSession, staged: str, out: str, names: dict[str, str]) -> None:
+    """Move the one data file of each folder in ``staged`` to its name under ``out``, replacing what is there.
+
+    ``staged`` is a folder that the caller has just written; it is removed at the end.
+    """
+    jvm, conf = spark._jvm, spark._jsc.hadoopConfiguration()
+    path = jvm.org.apache.hadoop.fs.Path
+    fs = path(staged).getFileSystem(conf)
+    context = jvm.org.apache.hadoop.fs.FileContext.getFileContext(fs.getUri(), conf)
+    rename = getattr(jvm.org.apache.hadoop.fs, "Options$Rename")
+    replace = spark.sparkContext._gateway.new_array(rename, 1)
+    replace[0] = rename.OVERWRITE
+    for folder, name in names.items():
+        (source,) = [f.getPath() for f in fs.listStatus(path(staged, folder)) if f.getPath().getName().startswith("part-")]
+        target = fs.makeQualified(path(out, name))
+        fs.mkdirs(target.getParent())
+        context.rename(source, target, replace)
+    fs.delete(path(staged), True)
