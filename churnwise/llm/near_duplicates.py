@@ -35,9 +35,11 @@ SHINGLE = 5
 SIMILARITY = 0.8
 #: At a similarity of 0.8 these find a pair with a probability of 0.9994.
 BANDS, ROWS = 40, 8
-#: A sketch keeps one bit for each place.  Of 320 bits, 32 differ at a similarity of 0.8, give or
-#: take 5; pairs that differ in more than this many are not worth a comparison.
-APART = 50
+#: A sketch keeps this many bits for each place, each bit in a plane of its own.
+PLANES = 4
+#: Sketches differ in 60 of 320 places at a similarity of 0.8, give or take 7; pairs that differ in
+#: more than this many are not worth a comparison.
+APART = 86
 #: Characters of text signed together, which bounds the memory of a step.
 TOGETHER = 1_000_000
 MIX = np.uint64(0xBF58476D1CE4E5B9)
@@ -111,7 +113,8 @@ def bands(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
         for a, b in cuts(texts):
             items, counts = shingles(texts.iloc[a:b])
             places = signatures(items, counts, BANDS * ROWS)
-            sketch = np.packbits((places & np.uint64(1)).astype(np.uint8), axis=1).view(np.int64)
+            planes = [np.packbits((places >> np.uint64(p) & np.uint64(1)).astype(np.uint8), axis=1) for p in range(PLANES)]
+            sketch = np.hstack(planes).view(np.int64)
             rows = places.reshape(b - a, BANDS, ROWS)
             keys = np.tile(np.arange(BANDS, dtype=np.uint64), (b - a, 1))
             for r in range(ROWS):
@@ -149,24 +152,41 @@ def verify(pairs: DataFrame, documents: DataFrame) -> DataFrame:
     )
 
 
+def places_apart() -> Column:
+    """In how many places the sketches ``sketch`` and ``xs`` differ."""
+    words = BANDS * ROWS // 64
+    differ = [F.get("sketch", F.lit(i)).bitwiseXOR(F.get("xs", F.lit(i))) for i in range(PLANES * words)]
+    return reduce(add, [F.bit_count(reduce(Column.bitwiseOR, differ[i::words])) for i in range(words)])
+
+
+def leaders(groups: DataFrame) -> DataFrame:
+    """Two texts of each band group that the others are compared with: ``band, leader, second``.
+
+    The first is the one that meets most texts over all its bands: in a family of copies it is close
+    to the text they stem from, so most of them resemble it.
+    """
+    sizes = groups.groupBy("band").agg(F.count("*").alias("n"))
+    reach = groups.join(sizes, "band").groupBy("key").agg(F.sum("n").alias("reach"))
+    return groups.join(reach, "key").groupBy("band").agg(F.max(F.struct("reach", "key"))["key"].alias("leader"), F.min("key").alias("second"))
+
+
 def similar_texts(documents: DataFrame) -> DataFrame:
     """``node, root`` for each text key that is linked to another; ``root`` names its class."""
     made = documents.select(text_key().alias("key"), F.pandas_udf(bands, "array<long>")("text").alias("made")).where("key IS NOT NULL")
-    cut = [F.slice("made", 1, BANDS).alias("bands"), F.slice("made", BANDS + 1, BANDS * ROWS // 64).alias("sketch")]
+    cut = [F.slice("made", 1, BANDS).alias("bands"), F.slice("made", BANDS + 1, PLANES * BANDS * ROWS // 64).alias("sketch")]
     signed = stored(made.select("key", *cut), "signatures")
     made = signed.select("key", F.explode("bands").alias("band"))
+    shared = made.groupBy("band").agg(F.min("key").alias("least"), F.max("key").alias("most")).where("least <> most")
+    groups = stored(made.join(shared.select("band"), "band").distinct(), "groups")
     # Leaders are chosen by the same order everywhere, so few texts lead and pairs repeat.
-    found = made.groupBy("band").agg(F.min("key").alias("leader"), F.max("key").alias("last")).where("leader <> last")
-    groups = stored(made.join(found, "band").distinct(), "groups")
-    led = groups.select("key", F.explode(F.array("leader", "last")).alias("leader")).where("key <> leader")
+    led = groups.join(leaders(groups), "band").select("key", F.explode(F.array("leader", "second")).alias("leader")).where("key <> leader")
     pairs = stored(led.select(F.least("leader", "key").alias("a"), F.greatest("leader", "key").alias("b")).distinct(), "pairs")
     links = stored(verify(pairs, documents), "verified")
     roots = components(links)
     meet = meetings(groups, roots).join(signed.dropDuplicates(["key"]), "key")
     meet = stored(meet, "meetings")
     minor = meet.where("root <> largest").select(F.col("band").alias("xband"), F.col("key").alias("x"), F.col("root").alias("of"), F.col("sketch").alias("xs"), F.col("bands").alias("xb"))
-    apart = reduce(add, [F.bit_count(F.get("sketch", F.lit(i)).bitwiseXOR(F.get("xs", F.lit(i)))) for i in range(BANDS * ROWS // 64)])
-    across = (F.col("root") != F.col("of")) & ((F.col("root") == F.col("largest")) | (F.col("key") < F.col("x"))) & (apart <= APART)
+    across = (F.col("root") != F.col("of")) & ((F.col("root") == F.col("largest")) | (F.col("key") < F.col("x"))) & (places_apart() <= APART)
     # Two texts that share several bands meet in the first of them only.
     first = F.get(F.array_compact(F.zip_with("bands", "xb", lambda p, q: F.when(p == q, p))), F.lit(0)) == F.col("band")
     met = minor.join(meet, (F.col("xband") == F.col("band")) & across & first)
