@@ -31,7 +31,7 @@ from ..operators.scoring import score
 from ..operators.selection import SearchConfig, champions, model_search
 from ..operators.validation import flag_rows, quarantine, validation_summary
 from ..operators.watchlist import build_watchlist, rank_watchlist
-from ..session import work_dir
+from ..session import ensure_checkpoint_dir, work_dir
 from ..sources.tables import place_files, table
 
 PIPELINE_VERSION = "churnwise-0.1.0"
@@ -263,18 +263,25 @@ def legacy_retention_audit(spark: SparkSession, root: str, as_of: date = DEFAULT
 def raw_retention_audit(
     spark: SparkSession, root: str, as_of: datetime = DEFAULT_AS_OF, window_days: int = 30, out: str | None = None
 ) -> DataFrame:
-    """Audit each club from raw check-ins and membership exports instead of a prepared member file."""
+    """Audit each club from raw check-ins and membership exports instead of a prepared member file.
+
+    Members with a missing feature are set aside under ``<out>/quarantine`` with the reason.
+    """
     from ..operators.visits import clean_checkins, features_as_of, latest_memberships
 
     current = latest_memberships(table(spark, root, "memberships"))
     visits = clean_checkins(table(spark, root, "checkins"), current)
-    feats = features_as_of(current, visits, as_of, window_days)
+    out = out or work_dir(spark, "raw-audit")
+    feats = features_as_of(current, visits, as_of, window_days).withColumn("source_file", F.lit("checkins"))
+    # Stored once, so that check-ins are cleaned once for all steps of the audit.
+    ensure_checkpoint_dir(spark)
+    feats = feats.checkpoint(eager=True)
     complete = feats
     for f in FEATURES:
         complete = complete.where(F.col(f).isNotNull() & ~F.isnan(F.col(f)))
-    members = complete.withColumn("source_file", F.lit("checkins"))
     cfg = AuditConfig(as_of=as_of.date())
-    summary = run_audit(members, DriverTexts.load(spark, root), cfg, out=out or work_dir(spark, "raw-audit"))
+    summary = run_audit(complete, DriverTexts.load(spark, root), cfg, out=out)
+    _replace_clubs(quarantine(feats), f"{out}/quarantine")
     totals = feats.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("_n"), F.avg(F.col("churned").cast("double")).alias("_c"),
         F.sum(F.col("membership_fee").cast("decimal(28,6)")).cast("double").alias("_rev"),
