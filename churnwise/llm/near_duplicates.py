@@ -10,8 +10,9 @@ Bands of the signature bring candidates together.  Candidates are verified with
 similarity of their shingles, and verified links join documents into classes.  Equal texts are one
 candidate.  Within a band group, all are first compared with two leaders.  What is in different
 classes after that is compared again, all with all but for pairs within the largest class and pairs
-whose signatures already differ too much.  So no link that the bands offer is lost, while a large
-group of copies costs two comparisons each.
+whose signatures already differ too much, which a pair at the least similarity does once in some
+10,000 cases.  So the links that the bands offer are kept, while a large group of copies costs two
+comparisons each.
 """
 
 from __future__ import annotations
