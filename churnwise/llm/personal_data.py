@@ -4,8 +4,8 @@ E-mail and IP addresses, card numbers and phone numbers are found by their form.
 enough if other words reveal them: a name that always stands next to one address discloses
 that address wherever it occurs.  The corpus tells which words do.  A term is removed from all
 documents if at least half of the documents that hold it also hold one certain value near it,
-which is far more than that value's share of all documents, and if the two meet in different
-surroundings, so that copies of one text prove nothing.
+which is far more than that value's share of all documents, and if the two meet in several
+different texts.  Copies and near copies count as one text, so they neither prove a term nor hide it.
 """
 
 from __future__ import annotations
@@ -30,8 +30,10 @@ OPEN, CLOSE, OTHER = "\ue000", "\ue001", "\ue002"
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 #: Characters on each side of a value in which terms may give it away.
 NEAR = 60
-#: Different surroundings in which a term and a value meet, at least, also as a share of all meetings.
-MEETINGS, DIFFERENT = 3, 0.5
+#: Different texts in which a term and a value meet, at least.
+MEETINGS = 3
+#: Texts that share half of their runs of five words are copies.  So many runs are compared.
+RUN, COPIED, RUNS = 5, 0.5, 64
 #: Share of a term's documents that hold the value, and information gained about it in bits.
 SHARE, BITS = 0.5, 4.0
 WORD_EDGE = r"[^\p{L}\p{N}]+"
@@ -88,24 +90,50 @@ def words(text: Column) -> Column:
     return F.filter(F.split(F.lower(text), WORD_EDGE), lambda w: F.length(w) >= 3)
 
 
+def runs(text: Column) -> Column:
+    """The smallest hashes of a text's runs of five words, a fair sample by which copies are told."""
+
+    def of(own: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.lit(1), F.size(own) - RUN + 1))
+        return F.transform(starts, lambda i: F.xxhash64(F.slice(own, i, RUN)))
+
+    # Inside an array the words are split once, not once for each run.
+    hashes = F.transform(F.array(F.split(F.trim(F.lower(text)), r"\s+")), of)[0]
+    return F.slice(F.array_sort(F.array_distinct(hashes)), 1, RUNS)
+
+
+def are_copies(a: str, b: str) -> Column:
+    """Whether two texts, given by their :func:`runs`, share enough of them."""
+    either = F.slice(F.array_sort(F.array_union(a, b)), 1, RUNS)
+    return F.size(F.array_intersect(F.array_intersect(either, F.col(a)), F.col(b))) >= COPIED * F.size(either)
+
+
+def in_different_texts(meetings: DataFrame) -> DataFrame:
+    """Terms that meet a value in enough texts of which none is a copy of another.
+
+    ``meetings`` has ``value, term, runs``.  In each round one text of a pair is taken and its copies go.
+    """
+    for _ in range(MEETINGS - 1):
+        taken = stored(meetings.groupBy("value", "term").agg(F.min("runs").alias("taken")), "taken")
+        meetings = stored(meetings.join(small_side(taken), ["value", "term"]).where(~are_copies("runs", "taken")).drop("taken"), "others")
+    return meetings.select("term").distinct()
+
+
 def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
     """Documents (``row``) with the terms in them that disclose a value: ``row, terms``.
 
     ``found`` has ``row, spans, text`` of the documents with values, ``documents`` has ``row, text``.
     """
-    each = found.select("row", "text", F.explode("spans").alias("s"))
+    each = found.select("row", F.xxhash64("text").alias("copy"), F.concat(F.lit(" "), "text", F.lit(" ")).alias("text"), F.explode("spans").alias("s"))
     begin = F.greatest(F.lit(0), F.col("s.start") - NEAR)
-    before = F.substring("text", begin + 1, F.col("s.start") - begin)
-    after = F.substring("text", F.col("s.end") + 1, F.lit(NEAR))
-    # The outermost words may be cut; they only serve as neighbours.
+    before = F.substring("text", begin + 1, F.col("s.start") + 1 - begin)
+    after = F.substring("text", F.col("s.end") + 2, F.lit(NEAR + 1))
+    # The outermost words may be cut and are left out; at either end of a text they are empty.
     around = F.concat(F.split(F.lower(before), WORD_EDGE), F.array(F.lit("")), F.split(F.lower(after), WORD_EDGE))
-    near = each.select("row", F.xxhash64("s.value").alias("value"), around.alias("w"))
-    places = F.expr("filter(sequence(1, size(w) - 2), i -> length(w[i]) >= 3)")
-    met = near.where("size(w) > 2").select("row", "value", "w", F.explode(places).alias("i"))
-    met = met.select("row", "value", F.expr("w[i]").alias("term"), F.expr("xxhash64(w[i - 1], w[i + 1])").alias("beside"))
-    meetings = met.groupBy("value", "term", "beside").agg(F.count("*").alias("n"))
-    pairs = meetings.groupBy("value", "term").agg(F.count("*").alias("different"), F.sum("n").alias("n"))
-    pairs = stored(pairs.where((F.col("different") >= MEETINGS) & (F.col("different") >= DIFFERENT * F.col("n"))), "meetings")
+    near = each.select("row", "copy", F.xxhash64("s.value").alias("value"), around.alias("w"))
+    met = near.select("row", "copy", "value", F.explode(F.expr("array_distinct(filter(slice(w, 2, size(w) - 2), t -> length(t) >= 3))")).alias("term"))
+    pairs = met.groupBy("value", "term").agg(F.countDistinct("copy").alias("texts"))
+    pairs = stored(pairs.where(F.col("texts") >= MEETINGS).select("value", "term"), "meetings")
     terms = stored(pairs.select("term").distinct(), "terms")
     held = documents.select("row", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
     held = stored(held.join(small_side(terms), "term"), "held")
@@ -114,7 +142,12 @@ def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
     common = each.groupBy(F.xxhash64("s.value").alias("value")).agg(F.countDistinct("row").alias("with_value"))
     share = F.col("both") / F.col("documents")
     bits = F.log2(share * documents.count() / F.col("with_value"))
-    telling = together.join(holders, "term").join(common, "value").where((share >= SHARE) & (bits >= BITS)).select("term").distinct()
+    likely = together.join(holders, "term").join(common, "value").where((share >= SHARE) & (bits >= BITS))
+    likely = stored(likely.select("value", "term"), "likely")
+    shown = stored(met.join(small_side(likely), ["value", "term"]).select("copy", "value", "term").distinct(), "shown")
+    copies = stored(shown.select("copy").distinct(), "copies")
+    texts = found.select(F.xxhash64("text").alias("copy"), "text").join(small_side(copies), "copy").select("copy", runs(F.col("text")).alias("runs"))
+    telling = in_different_texts(stored(shown.join(texts.dropDuplicates(["copy"]), "copy").select("value", "term", "runs"), "runs"))
     return held.join(telling, "term").groupBy("row").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 

@@ -194,6 +194,20 @@ def test_terms_that_reveal_a_value_go_everywhere(spark):
     assert clean[300].text is None
 
 
+def test_fixed_signatures_are_proven_by_different_texts_alone(spark):
+    # All names and addresses are made up for the test.
+    texts = [f"Anna Mueller <a@x.org> b{i} c{i} d{i} e{i}" for i in range(10)]
+    texts += [texts[0]] * 100
+    near = "the rare zebra wrote from zoo@x.com today about hay and oats and corn and straw and water and salt"
+    texts += [f"{near} n{i}" for i in range(50)]
+    texts += [f"f{i} g{i} everyone" for i in range(4000)] + ["ask mueller or zebra"]
+    clean = {r.doc_id: r.text for r in personal_data.sanitise(spark.createDataFrame(rows(*texts), SCHEMA)).collect()}
+    assert clean[3] == "  <[email]> b3 c3 d3 e3"
+    assert clean[50] == "  <[email]> b0 c0 d0 e0"
+    assert clean[115] == f"{near} n5".replace("zoo@x.com", "[email]")
+    assert clean[len(texts) - 1] == "ask  or zebra"
+
+
 def test_place_hash_of_a_text_without_data(spark, scratch):
     spark.createDataFrame(rows("nothing here"), SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     row = personal_data.find_in_documents(spark, scratch).first()
