@@ -6,6 +6,9 @@ directions.  The graph is stored as flat arrays of neighbours.  A search walks d
 levels and explores the lowest one with a beam; all queries of a block walk together, one NumPy
 step for all.  The best of every shard are merged with their exact inner products.
 
+Equal vectors are one vector in the graph and in the search.  A group of copies larger than a
+vector's links would otherwise link only to itself.  Their rows come back in after the search.
+
 Inner products are not distances.  For the graph alone, vectors get one more component that
 gives all of them the same length, which makes nearest and largest product the same thing.
 """
@@ -19,8 +22,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from ..functions.ranking import number_rows
 from ..session import make_importable
-from .corpus import read_table, stored
+from .corpus import read_table, small_side, stored
 
 SHARD = 8192
 #: Queries that search a shard together.
@@ -144,9 +148,9 @@ def same_length(vectors: np.ndarray) -> np.ndarray:
 
 
 def index_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
-    rows = rows.sort_values(["vec_id", "row"])
+    rows = rows.sort_values(["vec_id", "key"])
     vectors = np.vstack(rows["embedding"].to_numpy()).astype(np.float64)
-    flat = {"ids": rows["vec_id"].to_numpy(), "rows": rows["row"].to_numpy(), "vectors": vectors}
+    flat = {"ids": rows["vec_id"].to_numpy(), "keys": rows["key"].to_numpy(), "vectors": vectors}
     for k, (members, links) in enumerate(build(same_length(vectors))):
         flat |= {f"members_{k}": members, f"links_{k}": links}
     out = io.BytesIO()
@@ -154,7 +158,7 @@ def index_shard(key: tuple, rows: pd.DataFrame) -> pd.DataFrame:
     return pd.DataFrame({"shard": [key[0]], "graph": [out.getvalue()]})
 
 
-FOUND = "query_row long, query_id long, vec_id long, row long, score double"
+FOUND = "query long, vec_id long, key long, score double"
 
 
 def search_shard(k: int):
@@ -169,7 +173,6 @@ def search_shard(k: int):
         wide = np.column_stack([own / scale, np.zeros(len(own))]).astype(np.float32)
         near = search(levels, same_length(vectors), wide, min(max(BEAM, 2 * k), len(vectors)))
         score = np.where(near >= 0, np.einsum("qd,qkd->qk", own, vectors[near]), -np.inf)
-        score[flat["rows"][near] == queries["row"].to_numpy()[:, None]] = -np.inf
         order = np.lexsort((flat["ids"][near], -score), axis=1)[:, :k]
         near, score = np.take_along_axis(near, order, axis=1), np.take_along_axis(score, order, axis=1)
         real = score > -np.inf
@@ -177,10 +180,9 @@ def search_shard(k: int):
         near = near[real]
         return pd.DataFrame(
             {
-                "query_row": queries["row"].to_numpy()[of],
-                "query_id": queries["vec_id"].to_numpy()[of],
+                "query": queries["key"].to_numpy()[of],
                 "vec_id": flat["ids"][near],
-                "row": flat["rows"][near],
+                "key": flat["keys"][near],
                 "score": score[real],
             }
         )
@@ -188,6 +190,16 @@ def search_shard(k: int):
     return searched
 
 
+def first_rows(usable: DataFrame, n: int) -> DataFrame:
+    """The first ``n`` rows of each distinct vector by id: ``key, rows``."""
+    several = usable.groupBy("key").agg(F.count("*").alias("n")).where("n > 1").select("key")
+    copied = usable.select("key", "vec_id", "row").join(several, "key")
+    ranked = number_rows(copied, ["vec_id", "row"], ["key"], "place", dtype="long").where(F.col("place") <= n)
+    single = usable.select("key", "vec_id", "row").join(several, "key", "left_anti")
+    kept = single.unionByName(ranked.drop("place"))
+    return kept.groupBy("key").agg(F.sort_array(F.collect_list(F.struct("vec_id", "row"))).alias("rows"))
+
+
 def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     """The ``k`` nearest of all other rows for every row that meets the condition ``is_query``.
 
@@ -198,19 +210,28 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     """
     make_importable(vectors.sparkSession)
     sound = "vec_id IS NOT NULL AND forall(embedding, x -> x IS NOT NULL AND abs(x) < double('Infinity')) AND exists(embedding, x -> x <> 0)"
-    usable = vectors.where(sound).select("vec_id", "embedding", F.monotonically_increasing_id().alias("row"))
+    usable = vectors.where(sound).select("vec_id", "embedding", F.xxhash64("embedding").alias("key"), F.monotonically_increasing_id().alias("row"))
     usable = stored(usable, "vectors")
-    shards = -(-usable.count() // SHARD) or 1
-    graphs = usable.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards))).groupBy("shard").applyInPandas(index_shard, "shard long, graph binary")
+    distinct = stored(usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding")), "distinct")
+    shards = -(-distinct.count() // SHARD) or 1
+    graphs = distinct.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInPandas(index_shard, "shard long, graph binary")
     graphs = stored(graphs, "graphs")
-    queries = stored(usable.where(is_query), "queries")
-    blocks = -(-queries.count() // BLOCK) or 1
+    queries = stored(usable.where(is_query).select("key", F.col("vec_id").alias("query_id"), F.col("row").alias("query_row")), "queries")
+    wanted = stored(distinct.join(queries.select("key").distinct(), "key", "left_semi"), "wanted")
+    blocks = -(-wanted.count() // BLOCK) or 1
     # Every block of queries meets every shard.
-    asked = queries.withColumn("block", F.pmod(F.xxhash64("row"), F.lit(blocks))).withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
+    asked = wanted.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
     ready = graphs.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
-    found = ready.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(search_shard(k), FOUND)
-    best = Window.partitionBy("query_row").orderBy(F.desc("score"), "vec_id", "row")
-    return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    # One more than asked for, as a row is not its own neighbour.
+    found = ready.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(search_shard(k + 1), FOUND)
+    best = Window.partitionBy("query").orderBy(F.desc("score"), "vec_id", "key")
+    found = found.withColumn("place", F.row_number().over(best)).where(F.col("place") <= k + 1).select("query", "key", "score")
+    each = found.join(first_rows(usable, k + 1), "key").select("query", "score", F.explode("rows").alias("r"))
+    ordered = F.array_sort(F.collect_list(F.struct((-F.col("score")).alias("minus"), "r.vec_id", "r.row", "score")))
+    answers = stored(each.groupBy(F.col("query").alias("key")).agg(F.slice(ordered, 1, k + 1).alias("near")), "answers")
+    others = F.slice(F.filter("near", lambda r: r["row"] != F.col("query_row")), 1, k)
+    ranked = queries.join(small_side(answers), "key").select("query_id", F.posexplode(others).alias("at", "r"))
+    return ranked.select("query_id", (F.col("at") + 1).alias("rank"), "r.vec_id", "r.score")
 
 
 def search_embeddings(spark: SparkSession, root: str) -> DataFrame:

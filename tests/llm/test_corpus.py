@@ -201,6 +201,26 @@ def test_neighbours_find_most_of_the_true_ones(spark, monkeypatch):
     assert hits / 20 / (len(found) - 1) > 0.9
 
 
+def test_many_equal_vectors_do_not_hide_others(spark):
+    rng = np.random.default_rng(12)
+    vectors = rng.normal(size=(1500, 8))
+    copies = rng.permutation(1500)[:700]
+    vectors[copies] = 2 * vectors[copies[0]]
+    made = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>").repartition(5)
+    found = defaultdict(list)
+    for r in sorted(neighbours.nearest(made, "vec_id % 10 = 0").collect(), key=lambda r: (r.query_id, r.rank)):
+        found[r.query_id].append(r.vec_id)
+    copies = sorted(copies.tolist())
+    hits = []
+    for q in range(0, 1500, 10):
+        if q in copies:
+            assert found[q] == [i for i in copies if i != q][:20]
+        else:
+            scores = [(-round(float(vectors[i] @ vectors[q]), 9), i) for i in range(1500) if i != q]
+            hits.append(len(set(found[q]) & {i for _, i in sorted(scores)[:20]}))
+    assert np.mean(hits) / 20 > 0.9
+
+
 def test_few_vectors(spark):
     two = spark.createDataFrame([(0, [1.0, 0.0]), (1, [0.0, 1.0])], "vec_id long, embedding array<float>")
     assert [tuple(r) for r in neighbours.nearest(two, "vec_id = 0").collect()] == [(0, 1, 1, 0.0)]
