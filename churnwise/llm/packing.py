@@ -17,7 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import make_importable
-from .corpus import read_table, stored, word_count
+from .corpus import read_table, small_side, stored, word_count
+from .near_duplicates import duplicate_classes, text_key
 
 #: Words in a sequence.
 CAPACITY = 2048
@@ -118,14 +119,18 @@ def pack(sized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_texts(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pack ``documents`` (``doc_id, text, source``); equal texts form a duplicate cluster."""
+    """Pack ``documents`` (``doc_id, text, source``) free of near duplicates; equal texts form a cluster."""
     sized = documents.select("doc_id", "source", F.xxhash64("text").alias("cluster"), word_count(F.col("text")).alias("size"))
     return pack(stored(sized, "sizes"), capacity)
 
 
 def pack_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Place every document of the stored table in a training sequence.
+    """Place every document of the stored table in a training sequence, near duplicates apart.
 
     Returns a row per piece: ``doc_id, piece, start, size, source, cluster, sequence, place``.
     """
-    return pack_texts(read_table(spark, root, "documents"))
+    documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
+    classes = duplicate_classes(documents).select(F.col("key").alias("_key"), "root")
+    sized = documents.select("doc_id", "source", text_key().alias("key"), word_count(F.col("text")).alias("size"))
+    clustered = sized.join(small_side(classes), F.col("key") == F.col("_key"), "left")
+    return pack(stored(clustered.select("doc_id", "source", F.coalesce("root", "key").alias("cluster"), "size"), "sizes"))

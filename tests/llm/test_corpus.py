@@ -100,6 +100,16 @@ def test_packing_keeps_words_sizes_and_conflicts(spark, texts):
         assert own["source"].value_counts(dropna=False).max() <= packing.PER_SOURCE
 
 
+def test_stored_near_duplicates_are_packed_apart(spark, scratch):
+    rng = np.random.default_rng(21)
+    text, *others = (" ".join(words(rng, 100)) for _ in range(5))
+    copies = [text, text.upper(), text.replace(" ", "  ", 1), f"{text} more"]
+    frame(spark, copies + others, sources="abcdefgh").write.parquet(f"{scratch}/documents.parquet")
+    packed = {r.doc_id: r for r in packing.pack_documents(spark, scratch).collect()}
+    assert len({packed[i].cluster for i in range(4)}) == 1 and len({r.cluster for r in packed.values()}) == 5
+    assert len({packed[i].sequence for i in range(4)}) == 4
+
+
 def test_best_fit_takes_the_tightest_compatible_bin():
     rng = np.random.default_rng(4)
     items = sorted(((int(s), int(a), int(c)) for s, a, c in zip(rng.integers(1, 60, 400), rng.integers(0, 3, 400), rng.integers(0, 40, 400), strict=True)), key=lambda x: (-x[0], x))
