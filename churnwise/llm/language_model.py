@@ -301,9 +301,10 @@ def scorer(order: int, all_tokens: int, all_words: int):
     return scored
 
 
-def score_texts(documents: DataFrame, order: int = 2) -> DataFrame:
+def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
     """Score ``documents`` (``doc_id, text, held_out``), learning from the rows not held out.
 
+    Each word is scored after up to ``order - 1`` words before it.
     A text is its lower-cased words and one end token; a null text has only the end.  Rows are
     told apart by where they are stored, so ``documents`` must come from a stored table that
     gives the same rows in the same order when it is read again.
@@ -322,7 +323,7 @@ def score_texts(documents: DataFrame, order: int = 2) -> DataFrame:
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:
-    """Log10 probability of every document under a model of nine documents in ten.
+    """Log10 probability of every document under a three-word model of nine documents in ten.
 
     Returns ``doc_id, held_out, n_tokens, n_known, train_tokens, base_score, score``, where
     ``base_score`` is that of single words.

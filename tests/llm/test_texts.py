@@ -143,6 +143,14 @@ def test_model_matches_counting_by_hand(spark, scratch, order, monkeypatch):
         assert got[i].score == pytest.approx(score, abs=2e-4 * len(own))
 
 
+def test_stored_documents_are_scored_with_two_words_of_context(spark, scratch):
+    # After "b" come "c" and "d" equally often; only the word before "b" tells which.
+    texts = ["a b c", "x b d"] * 100 + ["a b c", "a b d"] * 20
+    spark.createDataFrame(rows(*texts), SCHEMA).coalesce(1).write.parquet(f"{scratch}/documents.parquet")
+    score = {r.doc_id: r.score for r in language_model.score_documents(spark, scratch).collect()}
+    assert score[200] > score[201] + 0.3
+
+
 # ---- personal data
 
 FORMS = {
