@@ -28,7 +28,7 @@ PHRASES = {
     "cc by": "cc-by",
     "mit license": "mit",
 }
-#: Family: keyword, names, versions.
+#: Family: keyword that all names contain, names, versions.
 FAMILIES = {
     "gpl": ("gpl", ["gpl", "gnu gpl"], ["1.0", "2.0", "3.0"]),
     "gpl ": ("general", ["gnu general public licen[cs]e", "general public licen[cs]e"], ["1.0", "2.0", "3.0"]),
@@ -48,7 +48,8 @@ FAMILIES = {
     "ofl": ("font", ["sil open font licen[cs]e", "open font licen[cs]e"], ["1.0", "1.1"]),
     "bsl": ("boost", ["boost software licen[cs]e"], ["1.0"]),
     "zpl": ("zope", ["zope public licen[cs]e"], ["1.1", "2.0", "2.1"]),
-    "python": ("python", ["python software foundation licen[cs]e", "psf licen[cs]e"], ["2.0"]),
+    "python": ("python", ["python software foundation licen[cs]e"], ["2.0"]),
+    "python ": ("psf", ["psf licen[cs]e"], ["2.0"]),
     "odbl": ("database", ["open database licen[cs]e"], ["1.0"]),
     "ms-pl": ("microsoft", ["microsoft public licen[cs]e"], []),
     "isc": ("isc", ["isc licen[cs]e"], []),
@@ -59,7 +60,8 @@ FAMILIES = {
     "bsd-3-clause": ("bsd", ["bsd 3 clause", "3 clause bsd", "new bsd licen[cs]e", "modified bsd licen[cs]e"], []),
     "bsd-4-clause": ("bsd", ["bsd 4 clause", "4 clause bsd", "original bsd licen[cs]e"], []),
     "bsd": ("bsd", ["bsd licen[cs]e"], []),
-    "mit": ("mit", ["mit licen[cs]e", "expat licen[cs]e"], []),
+    "mit": ("mit", ["mit licen[cs]e"], []),
+    "mit ": ("expat", ["expat licen[cs]e"], []),
     "cc0": ("cc0", ["cc0", "cc0 universal"], ["1.0"]),
     "public-domain": ("domain", ["dedicated to the public domain", "released into the public domain"], []),
     "all-rights-reserved": ("reserved", ["all rights reserved"], []),
@@ -102,10 +104,12 @@ def rules() -> tuple[Rule, ...]:
     for name, (keyword, names, versions) in FAMILIES.items():
         label = name.strip()
         for spelled in names:
+            # A version may follow a short name without a gap, as in "gplv3".
+            gap = " ?" if spelled.endswith("pl") else " "
             for version in versions:
                 major, minor = version.split(".")
                 numbers = f"{major} {minor}" + (f"|{major}" if minor == "0" else "")
-                made.append((1, keyword, f"{spelled} (?:version |v )?(?:{numbers}|v{major}(?: {minor})?)", f"{label}-{version}", 0.9))
+                made.append((1, keyword, f"{spelled}{gap}(?:version |v )?(?:{numbers}|v{major}(?: {minor})?)", f"{label}-{version}", 0.9))
             if spelled != "apache":
                 made.append((2, keyword, spelled, label, 0.7))
     for label, (words, short) in CLAUSES.items():

@@ -82,6 +82,23 @@ def test_license_rules(text, n_base, first, last, base, labels):
     assert 0 <= found[6] <= 1
 
 
+@pytest.mark.parametrize(
+    ("text", "label"),
+    [("GPLv3", "gpl-3.0"), ("GNU GPLv2+", "gpl-2.0"), ("LGPLv2.1", "lgpl-2.1"), ("AGPLv3", "agpl-3.0"), ("MPLv2.0", "mpl-2.0"), ("GPL3", "gpl-3.0"), ("GPL v3", "gpl-3.0")],
+)
+def test_versions_may_follow_short_names_at_once(text, label):
+    assert licenses.scan(f"Released under {text}.")[5] == label
+
+
+def test_every_license_name_is_found_by_itself():
+    phrases = [(pattern.replace(".{1,80}?", "acme"), label) for _, pattern, label in licenses.GRANTS]
+    for family, (_, names, versions) in licenses.FAMILIES.items():
+        phrases += [(name, family.strip()) for name in names if name != "apache"]
+        phrases += [(f"{name} {version}", f"{family.strip()}-{version}") for name in names for version in versions]
+    for phrase, label in phrases:
+        assert label in licenses.scan(phrase.replace("[cs]", "s"))[5].split(","), phrase
+
+
 def test_license_words_are_counted(spark):
     texts = [None, "", "a b-c é1", "  x\ty\nz  "]
     got = spark.createDataFrame(rows(*texts), SCHEMA).select("doc_id", licenses.licenses(F.col("text")).alias("f")).orderBy("doc_id").collect()
