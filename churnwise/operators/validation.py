@@ -17,6 +17,23 @@ from ..sources.tables import table
 MEMBER_COLUMNS = ("client_id", "source_file", "member_id", *FEATURES, LABEL)
 
 
+#: Why a row is set aside, by the flag that says so, in the order they are listed.
+REASONS = {
+    "null_member_id": "null_member_id",
+    "null_feature": "null_features",
+    "nan_feature": "nan_features",
+    "bad_label": "bad_labels",
+    "duplicate_key": "duplicate_keys",
+}
+
+
+def require_columns(members: DataFrame, snapshot=SNAPSHOT) -> None:
+    """Raise an error that names the columns ``members`` lacks."""
+    missing = sorted({*snapshot, *REQUIRED_COLUMNS} - set(members.columns))
+    if missing:
+        raise ValueError(f"member rows lack required columns: {', '.join(missing)}")
+
+
 def flag_rows(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
     """Distinct rows of each snapshot with their copy count and validity flags.
 
@@ -25,6 +42,7 @@ def flag_rows(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
     id take a hash of their content as key, so they spread over tasks instead of meeting
     in one.
     """
+    require_columns(members, snapshot)
     cols = [*snapshot, "member_id", *FEATURES, LABEL]
     content = F.xxhash64(*[F.col(c) for c in cols]).cast("string")
     keyed = members.select(*cols).withColumn("_pk", F.coalesce(F.col("member_id"), F.concat(F.lit("\u0000"), content)))
@@ -57,21 +75,29 @@ def valid_members(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
     return flag_rows(members, snapshot).where("is_valid").select(*snapshot, "member_id", *FEATURES, LABEL)
 
 
+def rejected(flagged: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
+    """Distinct invalid rows of ``flag_rows`` with their number of copies and all reasons, comma-separated."""
+    found = F.array_compact(F.array(*[F.when(F.col(flag), F.lit(reason)) for flag, reason in REASONS.items()]))
+    columns = [*snapshot, "member_id", *FEATURES, LABEL, F.col("_copies").alias("copies")]
+    return flagged.where(~F.col("is_valid")).select(*columns, F.array_join(found, ",").alias("reasons"))
+
+
 def quarantine(members: DataFrame, snapshot=SNAPSHOT) -> DataFrame:
-    """Distinct invalid rows with the list of reasons that rejected each."""
-    reasons = ["null_member_id", "null_feature", "nan_feature", "bad_label", "duplicate_key"]
-    flagged = flag_rows(members, snapshot).where(~F.col("is_valid"))
-    reason = F.array_compact(F.array(*[F.when(F.col(r_), F.lit(r_)) for r_ in reasons]))
-    return flagged.select(*snapshot, "member_id", *FEATURES, LABEL, F.col("_copies").alias("copies"), reason.alias("reasons"))
+    """Distinct invalid rows with the reasons that rejected each."""
+    return rejected(flag_rows(members, snapshot), snapshot)
 
 
 def validation_summary(members: DataFrame, snapshot=SNAPSHOT, min_class_rows: int = 5) -> DataFrame:
-    """One row per snapshot with the counts of each kind of bad row and the verdict.
+    """One row per snapshot with the counts of each kind of bad row and the verdict."""
+    return verdicts(flag_rows(members, snapshot), snapshot, min_class_rows)
+
+
+def verdicts(flagged: DataFrame, snapshot=SNAPSHOT, min_class_rows: int = 5) -> DataFrame:
+    """The summary of rows that ``flag_rows`` has marked.
 
     ``rows`` and the per-kind counts count stored rows (copies included); ``valid_rows``
     counts distinct valid rows and ``duplicate_keys`` member ids.
     """
-    flagged = flag_rows(members, snapshot)
     present = [
         F.max(F.col(c).isNotNull().cast("int")).alias(f"_has_{c}") for c in sorted(REQUIRED_COLUMNS)
     ]
@@ -122,8 +148,8 @@ def validate_members(spark: SparkSession, root: str, quarantine_path: str | None
     return validation_summary(members)
 
 
-def quarantined_members(spark: SparkSession, root: str) -> DataFrame:
-    """The rows that validation sets aside, with the reasons."""
+def quarantine_rows(spark: SparkSession, root: str) -> DataFrame:
+    """The member rows that validation sets aside, each with every reason, so the club can correct them."""
     return quarantine(table(spark, root, "member_exports"))
 
 

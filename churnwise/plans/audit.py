@@ -29,10 +29,11 @@ from ..operators.explain import (
 from ..operators.kpis import snapshot_figures, tier_counts
 from ..operators.scoring import score
 from ..operators.selection import SearchConfig, champions, model_search
-from ..operators.validation import flag_rows, quarantine, validation_summary
+from ..operators.validation import flag_rows, rejected, verdicts
 from ..operators.watchlist import build_watchlist, rank_watchlist
 from ..session import ensure_checkpoint_dir, work_dir
-from ..sources.tables import place_files, table
+from ..sources.reports import WATCH_ENTRY
+from ..sources.tables import path_exists, place_files, replace_partitions, table
 
 PIPELINE_VERSION = "churnwise-0.1.0"
 
@@ -93,6 +94,10 @@ ENTRY_COLUMNS = (
 )
 
 
+#: The stored watchlist table: who is listed, at what risk and revenue, in which place and why.
+LISTED_COLUMNS = (*MEMBER_KEY, *ENTRY_COLUMNS[1:6], "rank", *ENTRY_COLUMNS[6:])
+
+
 def document(rep: DataFrame, model: DataFrame, cfg: AuditConfig, model_type: Column, date_format: str, legacy: bool = False) -> DataFrame:
     """One JSON-ready report struct per snapshot; its last field, the watchlist, is filled in on writing."""
     joined = rep.join(model, list(SNAPSHOT), "left")
@@ -195,12 +200,19 @@ def run_audit(
     pretty: bool = False,
     legacy: bool = False,
     linear: str = "plain",
+    from_files: bool = True,
 ) -> DataFrame:
-    """Audit every snapshot of ``members``; with ``out``, write quarantine, watchlist and reports there."""
+    """Audit every snapshot of ``members``; with ``out``, write quarantine, watchlist and reports there.
+
+    A rerun replaces what was stored for the snapshots in ``members``, also where nothing is left to
+    store, and keeps all others.  Without ``from_files`` a club has one snapshot that comes from no
+    file: stored rows have a null ``source_file`` and its report is named by the date alone.
+    """
     search = search or SearchConfig(audit=cfg, refuse_small_folds=False)
-    verdict = validation_summary(members, min_class_rows=cfg.min_class_rows)
+    ensure_checkpoint_dir(members.sparkSession)
+    flagged = flag_rows(members).checkpoint(eager=True)
+    verdict = verdicts(flagged, min_class_rows=cfg.min_class_rows).checkpoint(eager=True)
     accepted = verdict.where("accepted").select(*SNAPSHOT)
-    flagged = flag_rows(members)
     valid = flagged.where("is_valid").select(*SNAPSHOT, "member_id", *FEATURES, LABEL).join(accepted, list(SNAPSHOT), "left_semi")
     valid = valid.checkpoint(eager=True)
     res = model_search(valid, search)
@@ -213,40 +225,55 @@ def run_audit(
         "winner", r("cv_score", 4).alias("cv_score"), F.col("test_recall"), F.col("watchlist_count"),
     )
     if out:
-        _replace_clubs(quarantine(members), f"{out}/quarantine")
-        _replace_clubs(verdict, f"{out}/validation")
+        def keep(rows: DataFrame, name: str) -> None:
+            source = F.col("source_file") if from_files else F.lit(None).cast("string")
+            scope = verdict.select("client_id", source.alias("source_file"))
+            replace_partitions(rows.withColumn("source_file", source), scope, f"{out}/{name}")
+
+        keep(rejected(flagged), "quarantine")
+        keep(verdict, "validation")
         attributed = explain_chosen(valid, res, winners, linear)
         explained = attach_top_drivers(attributed, cfg.top_n_drivers)
         scored_x = explained.join(probs.select(*SNAPSHOT, "member_id", "churn_probability"), list(MEMBER_KEY))
         watch = build_watchlist(scored_x, cfg.threshold, cfg.months)
         watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions")).checkpoint(eager=True)
-        _replace_clubs(watch, f"{out}/watchlist")
+        keep(watch.select(*LISTED_COLUMNS), "watchlist")
         rep = figures_report(scored, texts, cfg, attributed)
         docs = document(rep, _model_struct(res, winners), cfg, F.col("model.winner"), date_format, legacy)
         # A club may send several member files, so the report is named by its file as well as the date.
         source = F.regexp_replace(F.substring_index("source_file", "/", -1), r"\.[^.]*$", "")
-        name = F.format_string(file_format, F.concat_ws("_", F.date_format(F.lit(cfg.as_of), file_date_format), source))
+        parts = [F.date_format(F.lit(cfg.as_of), file_date_format), *([source] if from_files else [])]
+        name = F.format_string(file_format, F.concat_ws("_", *parts))
         write_documents(docs, watch, f"{out}/reports", F.concat_ws("/", "client_id", F.lit("payloads"), name), pretty)
     return summary
 
 
-def _replace_clubs(rows: DataFrame, path: str) -> None:
-    """Write rows partitioned by club, replacing only the clubs written (a rerun replaces its own output)."""
-    spark = rows.sparkSession
-    previous = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
-    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
-    try:
-        rows.write.mode("overwrite").partitionBy("client_id").parquet(path)
-    finally:
-        spark.conf.set("spark.sql.sources.partitionOverwriteMode", previous)
-
-
 def retention_audit(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None) -> DataFrame:
     """Audit every member snapshot file; reports, watchlist and quarantine go to ``out`` (or a fresh work folder)."""
     cfg = AuditConfig(as_of=as_of)
     return run_audit(table(spark, root, "member_exports"), DriverTexts.load(spark, root), cfg, out=out or work_dir(spark, "audit"))
 
 
+def watchlist_drivers_table(
+    spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None
+) -> DataFrame:
+    """The watchlist table that the audit writes: listed members with score, revenue at risk and drivers.
+
+    The audit runs first and stores the table under ``<out>/watchlist`` (or in a fresh work folder).
+    """
+    out = out or work_dir(spark, "audit")
+    retention_audit(spark, root, as_of, out)
+    return stored_watchlist(spark, out)
+
+
+def stored_watchlist(spark: SparkSession, out: str) -> DataFrame:
+    """The watchlist rows that audits have stored under ``out``, empty if none ever listed a member."""
+    schema = f"client_id string, source_file string, {WATCH_ENTRY}, rank int"
+    path = f"{out.rstrip('/')}/watchlist"
+    rows = spark.read.schema(schema).parquet(path) if path_exists(spark, path) else spark.createDataFrame([], schema)
+    return rows.select(*LISTED_COLUMNS)
+
+
 def legacy_retention_audit(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None) -> DataFrame:
     """The oldest audit variant: 3 unshuffled folds tuned on recall, champion by holdout recall,
     correlation-aware linear attribution, year-first snapshot dates, indented local files."""
@@ -276,12 +303,7 @@ def raw_retention_audit(
     # Stored once, so that check-ins are cleaned once for all steps of the audit.
     ensure_checkpoint_dir(spark)
     feats = feats.checkpoint(eager=True)
-    complete = feats
-    for f in FEATURES:
-        complete = complete.where(F.col(f).isNotNull() & ~F.isnan(F.col(f)))
-    cfg = AuditConfig(as_of=as_of.date())
-    summary = run_audit(complete, DriverTexts.load(spark, root), cfg, out=out)
-    _replace_clubs(quarantine(feats), f"{out}/quarantine")
+    summary = run_audit(feats, DriverTexts.load(spark, root), AuditConfig(as_of=as_of.date()), out=out, from_files=False)
     totals = feats.groupBy("client_id").agg(
         F.count(F.lit(1)).alias("_n"), F.avg(F.col("churned").cast("double")).alias("_c"),
         F.sum(F.col("membership_fee").cast("decimal(28,6)")).cast("double").alias("_rev"),

@@ -50,11 +50,15 @@ def client_of(path: Column) -> Column:
 
 
 def parse_reports(docs: DataFrame) -> DataFrame:
-    """Readable reports under ``.json`` keys, with the parsed document in ``report``."""
+    """Readable reports under ``.json`` keys, with the parsed document in ``report``.
+
+    ``total_members_text`` is the member count as written, which some reports give as text.
+    """
     body = F.regexp_replace(F.col("body"), NAN_TOKEN, "$1null")
     keyed = docs.where(is_report_key(F.col("path")))
     parsed = keyed.select(
         "*",
+        F.get_json_object(body, "$.meta.total_members").alias("total_members_text"),
         F.json_object_keys(body).isNotNull().alias("_object"),
         F.from_json(body, REPORT_SCHEMA).alias("report"),
         client_of(F.col("path")).alias("client_id"),

@@ -9,4 +9,4 @@ def test_members_with_a_missing_feature_are_set_aside(spark, small, tmp_path):
     raw_retention_audit(spark, small, out=str(tmp_path))
     aside = spark.read.parquet(f"{tmp_path}/quarantine")
     missing = member_features(spark, small).where(" OR ".join(f"{f} IS NULL" for f in FEATURES))
-    assert aside.where(F.array_contains("reasons", "null_feature")).count() == missing.count() > 0
+    assert aside.where(F.col("reasons").contains("null_features")).count() == missing.count() > 0
