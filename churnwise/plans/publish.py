@@ -10,7 +10,7 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..config import DEFAULT_AS_OF, FEATURES, LABEL, SNAPSHOT, AuditConfig
@@ -21,6 +21,7 @@ from ..operators.validation import valid_members
 from ..operators.watchlist import build_watchlist, rank_watchlist
 from ..session import work_dir
 from ..sources.members import read_client_members
+from ..sources.reports import REPORT_SCHEMA
 from .audit import document, figures_report, write_documents
 
 
@@ -80,3 +81,60 @@ def write_report(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.dat
     name = F.format_string("results_%s.json", F.date_format(F.lit(as_of), "yyyy-MM-dd"))
     written = write_documents(docs, watch, base, F.concat_ws("/", "client_id", name), pretty=True)
     return written.select("client_id", F.concat_ws("/", F.lit(base), "path").alias("path"), F.date_format(F.lit(as_of), "yyyy-MM-dd").alias("snapshot_date"))
+
+
+#: The figures of a report document, by their place in it, and what the report calls them.
+FIGURES = {
+    "meta.total_members": "total_members",
+    **{f"summary.{c}": c for c in ("churn_rate", "total_monthly_revenue", "watchlist_count", "avg_risk_score", "total_short_term_var", "total_long_term_var")},
+    **{f"recovery_projection.{c}": c for c in ("saveable_members", "monthly_recovery", "annual_recovery")},
+    **{f"member_ltv.{c}": c for c in ("avg_monthly_fee", "avg_tenure_months", "avg_ltv")},
+}
+SECTIONS = ("meta", "summary", "recovery_projection", "member_ltv", "model", "watchlist")
+
+
+def read_published(spark: SparkSession, written: DataFrame, out: str) -> DataFrame:
+    """The compact documents that ``write_client_report`` has written under ``out``, read from their files.
+
+    Returns the club, ``report`` (the document without its listed members) and ``listed``, their number.  A
+    file is read line by line, one listed member a line, so no task holds a whole watchlist.  A document
+    that lacks a section, or a field that its schema names, stops the job.
+    """
+    place = F.col("_metadata.file_path")
+    lines = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.json").text(out)
+    path = F.concat_ws("/", F.element_at(F.split(place, "/"), -3), F.element_at(F.split(place, "/"), -2), F.element_at(F.split(place, "/"), -1))
+    lines = lines.select(F.url_decode(path).alias("path"), "value").join(written.select("client_id", "path"), "path")
+    opening = F.col("value").startswith('{"meta"')
+    entry = F.get_json_object(F.ltrim(F.regexp_replace("value", "^,", "")), "$.member_id").isNotNull() & ~opening
+    documents = lines.groupBy("client_id", "path").agg(F.max(F.when(opening, F.concat("value", F.lit("]}")))).alias("_text"), F.count_if(entry).alias("listed"))
+    keys = F.json_object_keys("_text")
+    complete = F.size(F.array_intersect(keys, F.array(*[F.lit(s) for s in SECTIONS]))) == len(SECTIONS)
+    for place_ in FIGURES:
+        section, name = place_.split(".")
+        complete = complete & F.array_contains(F.json_object_keys(F.get_json_object("_text", f"$.{section}")), name)
+    lacks = F.concat(F.lit("incomplete report document: "), F.col("path"))
+    text = F.when(F.coalesce(complete, F.lit(False)), F.col("_text")).otherwise(F.raise_error(lacks))
+    return documents.select("client_id", F.from_json(text, REPORT_SCHEMA).alias("report"), "listed")
+
+
+def report_roundtrip(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF.date(), out: str | None = None) -> DataFrame:
+    """Publish every club's report, read the documents back and compare each figure with the computed report.
+
+    One row per club and figure; ``same`` is true when both are null or equal to nine digits.
+    """
+    out = out or work_dir(spark, "roundtrip")
+    published = read_published(spark, write_client_report(spark, root, as_of, out), out)
+    valid = valid_members(newest_snapshots(spark, root)).checkpoint(eager=True)
+    expected = figures_report(score(valid), DriverTexts.load(spark, root), AuditConfig(as_of=as_of), attach_linear_attributions(valid))
+    both = expected.join(published, "client_id", "left")
+
+    def pair(field: str, written: Column, figure: Column) -> Column:
+        return F.struct(F.lit(field).alias("field"), written.cast("double").alias("written"), figure.cast("double").alias("expected"))
+
+    pairs = [pair(place, F.col(f"report.{place}"), F.col(name)) for place, name in FIGURES.items()]
+    pairs.append(pair("summary.macro_drivers", F.size("report.summary.macro_drivers"), F.size("macro_drivers")))
+    pairs.append(pair("watchlist", F.col("listed"), F.col("watchlist_count")))
+    rows = both.select("client_id", F.inline(F.array(*pairs)))
+    close = F.abs(F.col("written") - F.col("expected")) <= F.lit(1e-9) * F.greatest(F.abs("written"), F.abs("expected"))
+    same = F.when(F.col("written").isNull() | F.col("expected").isNull(), F.col("written").isNull() & F.col("expected").isNull()).otherwise(close)
+    return rows.select("client_id", "field", "written", "expected", same.alias("same"))

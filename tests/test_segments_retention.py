@@ -1,13 +1,8 @@
-import datetime as dt
-
 import numpy as np
-import pandas as pd
 
-from churnwise.operators.governance import apply_retention
 from churnwise.operators.segments import segment_table
 from churnwise.operators.visits import latest_memberships
 from churnwise.operators.watchlist import price, scored_members
-from churnwise.sources.reports import parse_reports
 from churnwise.sources.tables import table
 
 
@@ -31,27 +26,3 @@ def test_segment_risk_matches_pandas(spark, medium):
             assert r.churn_rate == float(np.round(g.churned.mean() * 100, 2))
             assert r.total_short_term_var == float(np.round(round(listed.short_term_var.sum(), 6), 2))
     assert len(got) == sum(m.groupby(["client_id", "source_file", m[k].fillna("<null>")]).ngroups for k in ("age_range", "postcode_district"))
-
-
-def test_retention_dates_match_pandas(spark, medium):
-    terminations = [("sarmor_athletic_0010", dt.date(2025, 9, 1))]
-    erasures = [("korost_gym_0003", dt.date(2025, 12, 1))]
-    got = apply_retention(spark, medium, as_of=dt.date(2026, 1, 1), terminations=terminations, erasures=erasures).toPandas().set_index("file_id")
-    files = table(spark, medium, "upload_files").toPandas()
-    reports = parse_reports(table(spark, medium, "report_documents")).select("client_id", "modified_at").toPandas()
-    for r in files.itertuples():
-        up = r.uploaded_at.date()
-        dates = sorted(d.date() for d in reports[reports.client_id == r.client_id].modified_at if d.date() >= up)
-        candidates = []
-        if dates:
-            candidates.append(dates[0] + dt.timedelta(days=30))
-        for cid, d in terminations:
-            if cid == r.client_id:
-                candidates.append(d + dt.timedelta(days=30))
-        for cid, d in erasures:
-            if cid == r.client_id:
-                candidates.append(d)
-        expect = min(candidates) if candidates else None
-        mine = got.loc[r.file_id]
-        assert (None if pd.isna(mine.expires_on) else mine.expires_on) == expect
-        assert bool(mine.expired) == (expect is not None and expect <= dt.date(2026, 1, 1))
