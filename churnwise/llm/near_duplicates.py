@@ -192,7 +192,9 @@ def similar_texts(documents: DataFrame) -> DataFrame:
     first = F.get(F.array_compact(F.zip_with("bands", "xb", lambda p, q: F.when(p == q, p))), F.lit(0)) == F.col("band")
     met = minor.join(meet, (F.col("xband") == F.col("band")) & across & first)
     new = met.select(F.least("key", "x").alias("a"), F.greatest("key", "x").alias("b")).distinct().join(pairs, ["a", "b"], "left_anti")
-    return components(links.unionByName(stored(verify(stored(new, "pairs"), documents), "verified")))
+    late = stored(verify(stored(new, "pairs"), documents), "verified")
+    # The classes found so far stand for the links they came from.
+    return components(roots.select(F.col("root").alias("a"), F.col("node").alias("b")).unionByName(late))
 
 
 def meetings(groups: DataFrame, roots: DataFrame) -> DataFrame:
