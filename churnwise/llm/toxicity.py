@@ -12,6 +12,7 @@ from __future__ import annotations
 
 import math
 import re
+from bisect import bisect_right
 from collections import Counter, defaultdict
 from collections.abc import Iterator
 
@@ -27,7 +28,8 @@ WORDS = re.compile(r"[^\W_]+")
 END = "$"
 #: Opening marks and the marks that close them.
 QUOTES = {'"': '"', "“": "”", "„": "“”", "«": "»", "»": "«", "‹": "›"}
-#: Characters looked at on each side of a hit.
+MARKS = re.compile("[" + "".join({*QUOTES, *QUOTES.values()}) + "\n]")
+#: Hits at most this many characters apart support each other.
 WINDOW = 120
 #: Prior of the bias and the weights of plain, quoted, misspelled and misspelled quoted hits
 #: and of their density; data move them.
@@ -111,16 +113,18 @@ class Lexicon:
         return best
 
 
-def is_quoted(text: str, start: int, end: int) -> bool:
-    """Whether the span stands between an opening and its closing quotation mark."""
-    left, right = text[max(0, start - WINDOW) : start], text[end : end + WINDOW]
-    opened = None
-    for ch in left:
-        if opened and ch in QUOTES[opened]:
+def quotations(text: str) -> list[tuple[int, int]]:
+    """Where the quotations of a text begin and end.  Marks are paired in one pass, line by line."""
+    found, opened = [], None
+    for mark in MARKS.finditer(text):
+        if mark.group() == "\n":
             opened = None
-        elif ch in QUOTES:
-            opened = ch
-    return opened is not None and any(ch in right for ch in QUOTES[opened])
+        elif opened and mark.group() in QUOTES[opened.group()]:
+            found.append((opened.start(), mark.start()))
+            opened = None
+        elif not opened and mark.group() in QUOTES:
+            opened = mark
+    return found
 
 
 def evidence(text: str | None, lexicon: Lexicon) -> tuple[list[float], int, int, int]:
@@ -137,9 +141,11 @@ def evidence(text: str | None, lexicon: Lexicon) -> tuple[list[float], int, int,
         return [0.0] * 5, 0, 0, 0
     spans = [(m.start(), m.end(), *found[m.group()]) for m in WORDS.finditer(lower) if m.group() in found]
     sums, quoted = [0.0] * 4, 0
+    quotes = quotations(lower)
     for k, (start, end, edits, weight) in enumerate(spans):
         near = sum(abs(spans[j][0] - start) <= WINDOW for j in (k - 1, k + 1) if 0 <= j < len(spans))
-        inside = is_quoted(lower, start, end)
+        before = bisect_right(quotes, (start, end)) - 1
+        inside = before >= 0 and end <= quotes[before][1]
         quoted += inside
         sums[2 * edits + inside] -= weight * (1 + 0.5 * near)
     return [*sums, 100 * (sums[0] + sums[2]) / len(words)], len(spans), quoted, sum(x[2] for x in spans)
@@ -154,31 +160,44 @@ def learn_lexicon(texts: list[tuple[str, int]], shortest: int = 4, longest: int
     test over all candidates rules out chance.  Of nested stems with the same support the
     longest stays.  A term that would match other words of clean texts by an edit must be
     spelled right.
+
+    Neighbours are kept only for terms that enough toxic texts hold, and clean texts are read one at a
+    time, so memory grows with the number of common terms and not with that of all words.
     """
     contexts: dict[str, set[int]] = defaultdict(set)
     uses: Counter[str] = Counter()
-    toxic = [t.lower() for t, label in texts if label == 1]
-    clean = [Counter(WORDS.findall(t.lower())) for t, label in texts if label != 1]
+    toxic = [t for t, label in texts if label == 1]
+    clean = [t for t, label in texts if label != 1]
+    least = max(3, rarest * len(toxic))
     cuts = range(shortest, longest + 1)
 
     def terms_of(word: str) -> list[str]:
         return [*(word[:n] for n in cuts if n <= len(word)), word + END] if len(word) >= shortest else []
 
+    # Texts per term, counted by hash: terms that share a place count for each other, so none is missed.
+    held = np.zeros(1 << 22, dtype=np.int32)
+
+    def places(terms: list[str]) -> list[int]:
+        return [hash(t) % len(held) for t in terms]
+
+    for text in toxic:
+        held[sorted({p for word in set(WORDS.findall(text.lower())) for p in places(terms_of(word))})] += 1
     for text in toxic:
-        words, own = ["", *WORDS.findall(text), ""], set()
+        words, own = ["", *WORDS.findall(text.lower()), ""], set()
+        frequent = {w: [t for t, p in zip(of, places(of), strict=True) if held[p] >= least] for w in set(words) for of in [terms_of(w)]}
         for before, word, after in zip(words, words[1:], words[2:], strict=False):
-            for term in terms_of(word):
+            for term in frequent[word]:
                 uses[term] += 1
                 if term not in own:
                     own.add(term)
                     contexts[term].add(hash((before, after)))
-    support = {t: len(c) for t, c in contexts.items() if len(c) >= max(3, rarest * len(toxic))}
+    support = {t: len(c) for t, c in contexts.items() if len(c) >= least}
     holders: Counter[str] = Counter()
     clean_uses: Counter[str] = Counter()
     known: dict[str, list[str]] = {}
-    for counts in clean:
+    for text in clean:
         own = set()
-        for word, n in counts.items():
+        for word, n in Counter(WORDS.findall(text.lower())).items():
             if word not in known:
                 known[word] = [t for t in terms_of(word) if t in support]
             for term in known[word]:
