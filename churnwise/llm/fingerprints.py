@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.ranking import number_rows
-from .corpus import read_table, stored
+from .corpus import read_table, small_side, stored
 
 PARTS = r"\n+|(?<=[.!?])\x20+"
 WORD_BITS = 0xFFFFFFFF
@@ -87,14 +87,13 @@ def fingerprint(texts: DataFrame, keys: list[str], part_column: str = "parts") -
     return texts.select(*keys, F.explode_outer(part_column).alias("_part")).groupBy(*keys).agg(summed("_part").alias("lanes"))
 
 
-def followers(documents: DataFrame) -> DataFrame:
+def followers(ids: DataFrame) -> DataFrame:
     """For each distinct document (``row``), the ``next_row`` by ascending id and a quarter of its length.
 
-    Null ids come first, equal ids are ordered by a hash of the text, and the last document is
-    followed by the first.  Repeated rows count as one document.
+    ``ids`` has ``doc_id, row, n``.  Null ids come first, equal ids are ordered by a hash of the text, and
+    the last document is followed by the first.  Repeated rows count as one document.
     """
-    rows = documents.select("doc_id", "row", F.length("text").alias("n")).distinct()
-    ordered = stored(number_rows(rows, [F.col("doc_id").asc_nulls_first(), "row"], name="place", dtype="long"), "order")
+    ordered = stored(number_rows(ids.distinct(), [F.col("doc_id").asc_nulls_first(), "row"], name="place", dtype="long"), "order")
     last = ordered.count()
     after = ordered.select(F.col("row").alias("next_row"), F.when(F.col("place") == 1, last).otherwise(F.col("place") - 1).alias("place"))
     return ordered.join(after, "place").select("row", "next_row", F.floor(F.col("n") / 4).cast("int").alias("quarter"))
@@ -109,34 +108,26 @@ def fingerprint_documents(spark: SparkSession, root: str) -> DataFrame:
     """
     text = F.coalesce("text", F.lit(""))
     documents = read_table(spark, root, "documents").select("doc_id", text.alias("text"), F.xxhash64("doc_id", text).alias("row"))
-    follows = stored(followers(documents), "followers")
-    heads = (
-        documents.select(F.col("row").alias("next_row"), "text")
-        .join(follows, "next_row")
-        .groupBy("row", "next_row", "quarter")
-        .agg(F.max(F.expr("left(text, quarter)")).alias("head"))
-    )
+    ids = stored(documents.select("doc_id", "row", F.length("text").alias("n")), "ids")
+    follows = stored(followers(ids), "followers")
+    # A short row per document goes to the texts, and only the start of a text goes on to the one before it.
+    started = documents.select(F.col("row").alias("next_row"), "text").join(small_side(follows), "next_row")
+    heads = started.select("row", "next_row", F.expr("left(text, quarter)").alias("head")).dropDuplicates(["row"])
     kept = F.expr("left(text, length(text) - quarter)")
-    both = documents.join(heads, "row").select(
-        "row",
-        F.monotonically_increasing_id().alias("copy"),
-        "doc_id",
-        "next_row",
-        F.length("text").alias("n_chars"),
-        "text",
-        F.concat(kept, "head").alias("edited"),
-    )
-    keys = ["row", "copy", "doc_id", "next_row", "n_chars", "edited_sha256"]
+    # Repeated rows are fingerprinted once.
+    texts = documents.select("row", "text").join(heads, "row").dropDuplicates(["row"])
+    both = texts.withColumn("quarter", F.floor(F.length("text") / 4).cast("int")).select("row", "next_row", "text", F.concat(kept, "head").alias("edited"))
+    keys = ["row", "next_row", "edited_sha256"]
     versions = both.withColumn("edited_sha256", F.sha2(F.col("edited").cast("binary"), 256)).select(
         *keys, F.posexplode(F.array(parts(F.col("text")), parts(F.col("edited")))).alias("version", "parts")
     )
     prints = fingerprint(versions, [*keys, "version"])
     own, edited = (F.max(F.when(F.col("version") == v, F.col("lanes"))) for v in (0, 1))
     made = stored(prints.groupBy(*keys).agg(own.alias("own"), edited.alias("edited")), "fingerprints")
-    others = made.groupBy(F.col("row").alias("next_row")).agg(F.max("own").alias("next"))
-    return made.join(others, "next_row").select(
+    others = made.select(F.col("row").alias("next_row"), F.col("own").alias("next"))
+    return ids.join(made, "row").join(others, "next_row").select(
         "doc_id",
-        F.col("n_chars").cast("long").alias("n_chars"),
+        F.col("n").cast("long").alias("n_chars"),
         "edited_sha256",
         as_text(F.col("own")).alias("fingerprint"),
         as_text(F.col("edited")).alias("edited_fingerprint"),
