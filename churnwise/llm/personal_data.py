@@ -27,6 +27,8 @@ PATTERNS = {
 TERM = "term"
 #: Marks around matches; where a text has them itself, a third character stands in for them.
 OPEN, CLOSE, OTHER = "\ue000", "\ue001", "\ue002"
+#: Pieces of a text gone through together; an even number, since every second piece is a match.
+STRETCH = 128
 SPANS = "array<struct<kind:string,start:int,end:int,value:string>>"
 #: Characters on each side of a value in which terms may give it away.
 NEAR = 60
@@ -51,7 +53,24 @@ def matches(text: Column, kind: str, pattern: str | Column) -> Column:
         return F.struct(end.alias("at"), (~state["inside"]).alias("inside"), spans.alias("spans"))
 
     start = F.struct(F.lit(0).alias("at"), F.lit(False).alias("inside"), F.array().cast(SPANS).alias("spans"))
-    return F.aggregate(pieces, start, step, lambda state: state["spans"])
+
+    def placed(all_pieces: Column) -> Column:
+        # Lists grow by copying, so pieces are gone through in short stretches, each counted from its own start.
+        starts = F.sequence(F.lit(1), F.greatest(F.size(all_pieces), F.lit(1)), F.lit(STRETCH))
+        return F.transform(starts, lambda i: F.aggregate(F.slice(all_pieces, i, STRETCH), start, step))
+
+    def moved(stretches: Column) -> Column:
+        def shifted(stretch: Column, k: Column) -> Column:
+            before = F.aggregate(F.slice(stretches, F.lit(1), k), F.lit(0), lambda n, other: n + other["at"])
+            # Inside an array the sum is taken once, not once for each span.
+            return F.flatten(F.transform(F.array(before), lambda by: F.transform(stretch["spans"], lambda s: F.struct(
+                s["kind"].alias("kind"), (s["start"] + by).alias("start"), (s["end"] + by).alias("end"), s["value"].alias("value")
+            ))))
+
+        return F.flatten(F.transform(stretches, shifted))
+
+    # Likewise, texts are split and gone through once.
+    return F.transform(F.transform(F.array(pieces), placed), moved)[0]
 
 
 def is_valid(kind: str, value: Column) -> Column:
@@ -134,9 +153,8 @@ def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
     met = near.select("row", "copy", "value", F.explode(F.expr("array_distinct(filter(slice(w, 2, size(w) - 2), t -> length(t) >= 3))")).alias("term"))
     pairs = met.groupBy("value", "term").agg(F.countDistinct("copy").alias("texts"))
     pairs = stored(pairs.where(F.col("texts") >= MEETINGS).select("value", "term"), "meetings")
-    terms = stored(pairs.select("term").distinct(), "terms")
     held = documents.select("row", F.explode(F.array_distinct(words(F.col("text")))).alias("term"))
-    held = stored(held.join(small_side(terms), "term"), "held")
+    # Common words stand near many values, so documents are counted before any term is joined to them.
     holders = held.groupBy("term").agg(F.count("*").alias("documents"))
     together = stored(met.join(small_side(pairs), ["value", "term"]).groupBy("value", "term").agg(F.countDistinct("row").alias("both")), "together")
     common = each.groupBy(F.xxhash64("s.value").alias("value")).agg(F.countDistinct("row").alias("with_value"))
@@ -148,7 +166,7 @@ def revealing_terms(found: DataFrame, documents: DataFrame) -> DataFrame:
     copies = stored(shown.select("copy").distinct(), "copies")
     texts = found.select(F.xxhash64("text").alias("copy"), "text").join(small_side(copies), "copy").select("copy", runs(F.col("text")).alias("runs"))
     telling = in_different_texts(stored(shown.join(texts.dropDuplicates(["copy"]), "copy").select("value", "term", "runs"), "runs"))
-    return held.join(telling, "term").groupBy("row").agg(F.sort_array(F.collect_set("term")).alias("terms"))
+    return held.join(small_side(stored(telling, "telling")), "term").groupBy("row").agg(F.sort_array(F.collect_set("term")).alias("terms"))
 
 
 def all_spans(documents: DataFrame) -> DataFrame:

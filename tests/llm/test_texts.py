@@ -1,5 +1,6 @@
 """Operators that look at one text at a time, against plain Python versions of the same rules."""
 
+import time
 import hashlib
 import math
 import re
@@ -237,3 +238,21 @@ def test_place_hash_of_a_text_without_data(spark, scratch):
     spark.createDataFrame(rows("nothing here"), SCHEMA).write.parquet(f"{scratch}/documents.parquet")
     row = personal_data.find_in_documents(spark, scratch).first()
     assert (row.n_email, row.spans, row.base_sha256) == (0, "", hashlib.sha256(b"").hexdigest())
+
+
+def test_long_quotations_and_what_follows_them():
+    # Made-up sentences around a made-up term of abuse.
+    lexicon = toxicity.Lexicon({"dolt$": 1.0}, set())
+    filler = "word " * 60
+    for text, quoted in ((f'"{filler}dolt {filler}"', 1), (f'"{filler}" dolt', 0), (f'a 5" pipe\n{filler}dolt "yes"', 0), ("“dolt” dolt", 1)):
+        assert toxicity.evidence(text, lexicon)[2] == quoted, text
+
+
+def test_many_addresses_in_one_text_take_linear_time(spark):
+    text = " ".join(f"user{i}@example.org" for i in range(20_000))
+    docs = spark.createDataFrame([(1, text)], "doc_id long, text string")
+    spans = docs.select(personal_data.matches(F.col("text"), "email", personal_data.PATTERNS["email"]).alias("s"))
+    begun = time.monotonic()
+    found = spans.first().s
+    assert len(found) == 20_000 and time.monotonic() - begun < 10
+    assert all(text[s.start : s.end] == s.value for s in found)
