@@ -1,8 +1,8 @@
 """Score texts with an n-gram language model kept as Elias-Fano tries.
 
 Counts come from the whole training part of the corpus, yet no machine holds the whole model.
-Documents are cut into blocks, each block asks for the counts of its own n-grams, and the
-answers are built into a small trie for that block:
+Documents are cut into blocks of a few million characters, each block asks for the counts of its own
+n-grams, and the answers are built into a small trie for that block:
 
 1. Every block sends its distinct n-grams, as hashes with their local training counts, to
    shards by hash.  A shard adds up the counts and answers each block.
@@ -31,8 +31,10 @@ from pyspark.sql import functions as F
 from ..session import make_importable
 from .corpus import fold, read_table, stored
 
-#: Documents whose n-grams are asked for together.
-BLOCK = 2048
+#: Characters of an average block, the documents whose n-grams are asked for together.
+ROOM = 1 << 21
+#: A text of more than so many times the average length is a block of its own.
+LONG = 8
 #: Weight of the shorter context's estimate, in words.
 PRIOR = 20.0
 ADDED = 0.1
@@ -59,6 +61,10 @@ class EliasFano:
 
     def _select(self, rank: np.ndarray, zeros: bool) -> np.ndarray:
         """Place of the ``rank``-th bit of a kind, from 0."""
+        if 8 * len(rank) > self.n:
+            # For many places at once, reading the bit map through beats a search for each.
+            bits = np.unpackbits(self.high.view(np.uint8), bitorder="little")
+            return np.flatnonzero(bits == 0 if zeros else bits)[rank]
         before = self.zeros if zeros else self.ones
         word = np.minimum(np.searchsorted(before, rank, side="right") - 1, len(self.high) - 1)
         bits, left = self.high[word], rank - before[word]
@@ -125,7 +131,7 @@ class Tokens:
         self.sizes = np.bincount(of, minlength=len(texts)) + 1
         self.ends = np.cumsum(self.sizes) - 1
         coded = flat.dictionary_encode()
-        hashes = np.append(pd.util.hash_array(np.asarray(coded.dictionary.to_pylist(), dtype=object), categorize=False), MIX)
+        hashes = np.append(pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False), MIX)
         self.word_hashes, number = np.unique(hashes, return_inverse=True)
         ids = np.full(int(self.sizes.sum()), number[-1], dtype=np.int64)
         inside = np.ones(len(ids), dtype=bool)
@@ -187,16 +193,15 @@ class Trie:
 
     def log_probabilities(self, tokens: Tokens) -> np.ndarray:
         """Of each token, after as many tokens before it as the order allows."""
-        words = tokens.ids[0]
-        found = words
-        out = restore(self.levels[0][2][words])
+        found = np.arange(self.words)
+        out = restore(self.levels[0][2])[tokens.ids[0]]
         for k, (pointers, level, logs) in enumerate(self.levels[1:], 1):
+            # Each distinct n-gram is searched for once, within the range of its context.
+            context, word, _ = tokens.grams[k]
+            context = found[context]
+            found = level.find(context * self.words + word, pointers.get(context), pointers.get(context + 1))
             at = np.flatnonzero(tokens.ids[k] >= 0)
-            context = found[at - 1]
-            here = level.find(context * self.words + words[at], pointers.get(context), pointers.get(context + 1))
-            found = np.full(len(words), -1, dtype=np.int64)
-            found[at] = here
-            out[at] = restore(logs[here])
+            out[at] = restore(logs[found])[tokens.ids[k][at]]
         return out
 
 
@@ -214,6 +219,9 @@ def ask(order: int, shards: int):
     def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
         held: list[pa.RecordBatch] = []
         for batch in batches:
+            alone = np.asarray(batch["block"]) < 0
+            yield from (pa.Table.from_batches([batch.slice(i, 1)]) for i in np.flatnonzero(alone))
+            batch = batch.filter(pa.array(~alone))
             numbers = np.asarray(batch["block"])
             cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)] if len(numbers) else []
             for a, b in zip(cuts, cuts[1:], strict=False):
@@ -237,7 +245,7 @@ def ask(order: int, shards: int):
                     for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
                     if a < b
                 ]
-                yield pa.RecordBatch.from_pydict(dict(zip(ASKED.names, map(list, zip(*rows, strict=True)), strict=True)), schema=ASKED)
+                yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row, strict=True)) for row in rows], schema=ASKED)
 
     return asked
 
@@ -311,9 +319,13 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
     """
     spark = documents.sparkSession
     make_importable(spark)
-    block = F.floor(F.monotonically_increasing_id() / BLOCK).alias("block")
-    rows = documents.select("doc_id", "text", "held_out", block)
-    shards = -(-documents.count() // BLOCK) or 1
+    size = documents.agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("chars")).first()
+    chars = max(size.chars or 0, size.rows, 1)
+    mean = chars / max(size.rows, 1)
+    row = F.monotonically_increasing_id()
+    block = F.when(F.length("text") > LONG * mean, -1 - row).otherwise(F.floor(row / max(1, int(ROOM / mean))))
+    rows = documents.select("doc_id", "text", "held_out", block.alias("block"))
+    shards = -(-chars // (2 * ROOM))
     asked = rows.select("block", "text", "held_out").mapInArrow(ask(order, shards), ASKED_DDL)
     answers = stored(asked.groupBy("shard", "level").applyInPandas(answer, ANSWERED_DDL), "counts")
     total = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()

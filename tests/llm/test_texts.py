@@ -138,7 +138,8 @@ def test_elias_fano_gives_back_its_numbers(tmp_path):
 
 @pytest.mark.parametrize("order", [2, 3])
 def test_model_matches_counting_by_hand(spark, scratch, order, monkeypatch):
-    monkeypatch.setattr(language_model, "BLOCK", 3)
+    monkeypatch.setattr(language_model, "ROOM", 12)
+    monkeypatch.setattr(language_model, "LONG", 2)
     texts = ["a b a b c", "A  b\tc", None, "", "b a b a", "d a b", "a b c d e", " e ", "a b c", "q r"]
     held = [i % 4 == 3 for i in range(len(texts))]
     made = spark.createDataFrame([(i, t, h) for i, (t, h) in enumerate(zip(texts, held, strict=True))], "doc_id long, text string, held_out boolean")
