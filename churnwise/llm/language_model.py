@@ -41,6 +41,9 @@ ADDED = 0.1
 #: Steps of a quantised log-probability, from 0 down to ``-LOWEST``.
 STEPS, LOWEST = 65535, 16.0
 MIX = np.uint64(0x9E3779B97F4A7C15)
+#: N-grams of several words are told apart by the top 48 bits of their hash, which saves a quarter of
+#: what blocks send.  Of 10**12 distinct ones, about 1 in 300 then shares its count with another.
+TOP_BITS = np.uint64(2**64 - 2**16)
 
 
 class EliasFano:
@@ -149,7 +152,7 @@ class Tokens:
             context, word = pairs // v, pairs % v
             mixed = (self.grams[-1][2][context] ^ (self.grams[-1][2][context] >> np.uint64(29))) * MIX + self.word_hashes[word]
             self.ids.append(longer)
-            self.grams.append((context, word, mixed ^ (mixed >> np.uint64(32))))
+            self.grams.append((context, word, (mixed ^ (mixed >> np.uint64(32))) & TOP_BITS))
 
     def counts(self, level: int, training: np.ndarray) -> np.ndarray:
         """How often each n-gram of a level occurs in the training texts."""
@@ -325,7 +328,7 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
     row = F.monotonically_increasing_id()
     block = F.when(F.length("text") > LONG * mean, -1 - row).otherwise(F.floor(row / max(1, int(ROOM / mean))))
     rows = documents.select("doc_id", "text", "held_out", block.alias("block"))
-    shards = -(-chars // (2 * ROOM))
+    shards = -(-chars // (4 * ROOM))
     asked = rows.select("block", "text", "held_out").mapInArrow(ask(order, shards), ASKED_DDL)
     answers = stored(asked.groupBy("shard", "level").applyInPandas(answer, ANSWERED_DDL), "counts")
     total = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
