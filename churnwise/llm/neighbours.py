@@ -205,7 +205,7 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null, all zero, or hold a null,
     infinite or NaN component take no part, nor do rows without an id.  A row repeated in
-    the table is a vector like others, for its copies too.
+    the table is a vector like others, for its copies too.  Only vectors of equal length are compared.
     Returns ``query_id, rank, vec_id, score``; ties go to the smaller id.
     """
     make_importable(vectors.sparkSession)
@@ -214,13 +214,15 @@ def nearest(vectors: DataFrame, is_query: str, k: int = 20) -> DataFrame:
     usable = stored(usable, "vectors")
     distinct = stored(usable.groupBy("key").agg(F.min("vec_id").alias("vec_id"), F.first("embedding").alias("embedding")), "distinct")
     shards = -(-distinct.count() // SHARD) or 1
-    graphs = distinct.withColumn("shard", F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInPandas(index_shard, "shard long, graph binary")
+    # Vectors of each length have shards of their own.
+    offset = F.size("embedding").cast("long") * shards
+    graphs = distinct.withColumn("shard", offset + F.pmod(F.xxhash64("key"), F.lit(shards))).groupBy("shard").applyInPandas(index_shard, "shard long, graph binary")
     graphs = stored(graphs, "graphs")
     queries = stored(usable.where(is_query).select("key", F.col("vec_id").alias("query_id"), F.col("row").alias("query_row")), "queries")
     wanted = stored(distinct.join(queries.select("key").distinct(), "key", "left_semi"), "wanted")
     blocks = -(-wanted.count() // BLOCK) or 1
     # Every block of queries meets every shard.
-    asked = wanted.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).withColumn("shard", F.expr(f"explode(sequence(0L, {shards - 1}L))"))
+    asked = wanted.withColumn("block", F.pmod(F.xxhash64("key"), F.lit(blocks))).withColumn("shard", F.explode(F.sequence(offset, offset + (shards - 1))))
     ready = graphs.withColumn("block", F.expr(f"explode(sequence(0L, {blocks - 1}L))"))
     # One more than asked for, as a row is not its own neighbour.
     found = ready.groupBy("shard", "block").cogroup(asked.groupBy("shard", "block")).applyInPandas(search_shard(k + 1), FOUND)

@@ -3,8 +3,10 @@
 Documents longer than a sequence are cut; full pieces fill sequences of their own.  The rest
 are placed largest first, each into the open sequence it fills most tightly.  Sequences carry
 bit maps of the sources and duplicate clusters they hold: no two documents of one cluster share a
-sequence, and no more than four of one source.  If the tightest sequence conflicts, the search
-goes on to the next larger remaining space until a compatible one is found.
+sequence, and four of one source are enough while other sequences have room.  If the tightest
+sequence conflicts, the search goes on to the next larger remaining space until a compatible one is
+found.  Where only sources conflict, the tightest sequence is taken after all, so that a corpus
+of one source fills its sequences too.
 
 Documents are spread over shards of a few thousand by a hash, and each shard is packed by
 itself, so a large source or cluster is split over all of them.
@@ -24,7 +26,7 @@ from .near_duplicates import duplicate_classes, text_key
 CAPACITY = 2048
 #: Documents packed together.
 SHARD = 4096
-#: Documents of one source in a sequence.
+#: Documents of one source in a sequence, as long as another one has room.
 PER_SOURCE = 4
 PACKED = "doc_id long, piece int, start long, size int, source string, cluster long, sequence string, place int"
 
@@ -41,23 +43,27 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int) -> tuple[list[int
     waiting: list[list[int]] = [[] for _ in range(capacity + 1)]
     spaces = 0
     bins, offsets = [], []
-    last, at = None, (0, 0)
+    last, at = None, (False, 0, 0)
     for item in items:
         size, source, cluster = item
         s, c = 1 << source, 1 << cluster
         # An equal item goes on where the last one was placed: all before conflict with it too.
-        space, first = at if item == last else (size, 0)
+        # ``crowded``: no sequence has room without more of this source than wanted.
+        crowded, space, first = at if item == last else (False, size, 0)
         chosen = None
         while chosen is None:
             higher = spaces >> space
             if not higher:
-                break
+                if crowded:
+                    break
+                crowded, space, first = True, size, 0
+                continue
             step = (higher & -higher).bit_length() - 1
             space, first = space + step, 0 if step else first
             row = waiting[space]
             for i in range(first, len(row)):
                 b = row[i]
-                if left[b] == space and not (sources[b][-1] & s or clusters[b] & c):
+                if left[b] == space and not clusters[b] & c and (crowded or not sources[b][-1] & s):
                     chosen, first = b, i
                     break
             else:
@@ -70,12 +76,12 @@ def best_fit(items: list[tuple[int, int, int]], capacity: int) -> tuple[list[int
             left.append(capacity)
             sources.append([0] * PER_SOURCE)
             clusters.append(0)
-        last, at = item, (space, first)
+        last, at = item, (crowded, space, first)
         bins.append(chosen)
         offsets.append(capacity - left[chosen])
         left[chosen] -= size
         # The k-th map has the sources that occur more than k times.
-        k = next(k for k, held in enumerate(sources[chosen]) if not held & s)
+        k = next((k for k, held in enumerate(sources[chosen]) if not held & s), -1)
         sources[chosen][k] |= s
         clusters[chosen] |= c
         if left[chosen]:
@@ -119,7 +125,10 @@ def pack(sized: DataFrame, capacity: int = CAPACITY) -> DataFrame:
 
 
 def pack_texts(documents: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """Pack ``documents`` (``doc_id, text, source``) free of near duplicates; equal texts form a cluster."""
+    """Pack ``documents`` (``doc_id, text, source``) free of near duplicates; equal texts form a cluster.
+
+    Null and empty texts have no words and are left out.
+    """
     sized = documents.select("doc_id", "source", F.xxhash64("text").alias("cluster"), word_count(F.col("text")).alias("size"))
     return pack(stored(sized, "sizes"), capacity)
 

@@ -97,7 +97,12 @@ def test_packing_keeps_words_sizes_and_conflicts(spark, texts):
         assert own["size"].sum() <= 512
         assert (own["place"].to_numpy() == np.concatenate([[0], own["size"].cumsum()[:-1]])).all()
         assert own["cluster"].is_unique
-        assert own["source"].value_counts(dropna=False).max() <= packing.PER_SOURCE
+
+
+def test_one_source_fills_its_sequences(spark):
+    rng = np.random.default_rng(8)
+    packed = packing.pack_texts(frame(spark, [" ".join(words(rng, 50)) for _ in range(200)], sources="a"), 512)
+    assert packed.select("sequence").distinct().count() == 20
 
 
 def test_stored_near_duplicates_are_packed_apart(spark, scratch):
@@ -116,7 +121,8 @@ def test_best_fit_takes_the_tightest_compatible_bin():
     bins, _ = packing.best_fit(items, 100)
     left, held = [], []
     for (size, source, cluster), b in zip(items, bins, strict=True):
-        fits = [left[k] for k, own in enumerate(held) if left[k] >= size and cluster not in own[1] and own[0][source] < packing.PER_SOURCE]
+        open_ = [k for k, own in enumerate(held) if left[k] >= size and cluster not in own[1]]
+        fits = [left[k] for k in open_ if held[k][0][source] < packing.PER_SOURCE] or [left[k] for k in open_]
         if b == len(left):
             assert not fits
             left.append(100)
@@ -211,6 +217,12 @@ def test_neighbours_find_most_of_the_true_ones(spark, monkeypatch):
     assert hits / 20 / (len(found) - 1) > 0.9
 
 
+def test_only_vectors_of_equal_length_are_neighbours(spark):
+    made = [(0, [1.0, 2.0]), (1, [3.0, 1.0]), (2, [1.0, 1.0, 1.0]), (3, [2.0, 0.0, 1.0]), (4, [9.0]), (5, [])]
+    rows = neighbours.nearest(spark.createDataFrame(made, "vec_id long, embedding array<double>"), "true").collect()
+    assert {(r.query_id, r.rank, r.vec_id, r.score) for r in rows} == {(0, 1, 1, 5.0), (1, 1, 0, 5.0), (2, 1, 3, 3.0), (3, 1, 2, 3.0)}
+
+
 def test_many_equal_vectors_do_not_hide_others(spark):
     rng = np.random.default_rng(12)
     vectors = rng.normal(size=(1500, 8))
