@@ -32,48 +32,56 @@ PHRASES = {
 FAMILIES = {
     "gpl": ("gpl", ["gpl", "gnu gpl"], ["1.0", "2.0", "3.0"]),
     "gpl ": ("general", ["gnu general public licen[cs]e", "general public licen[cs]e"], ["1.0", "2.0", "3.0"]),
-    "lgpl": ("lesser", ["gnu lesser general public licen[cs]e", "lesser general public licen[cs]e"], ["2.0", "2.1", "3.0"]),
+    "lgpl": ("lesser", ["gnu lesser general public licen[cs]e", "lesser general public licen[cs]e", "gnu lesser gpl", "lesser gpl"], ["2.0", "2.1", "3.0"]),
     "lgpl ": ("lgpl", ["lgpl", "gnu lgpl"], ["2.0", "2.1", "3.0"]),
-    "agpl": ("affero", ["gnu affero general public licen[cs]e", "affero general public licen[cs]e"], ["1.0", "3.0"]),
+    "agpl": ("affero", ["gnu affero general public licen[cs]e", "affero general public licen[cs]e", "gnu affero gpl", "affero gpl"], ["1.0", "3.0"]),
     "agpl ": ("agpl", ["agpl", "gnu agpl"], ["1.0", "3.0"]),
     "gfdl": ("documentation", ["gnu free documentation licen[cs]e", "free documentation licen[cs]e"], ["1.1", "1.2", "1.3"]),
     "apache": ("apache", ["apache licen[cs]e", "apache software licen[cs]e", "apache"], ["1.0", "1.1", "2.0"]),
     "mpl": ("mozilla", ["mozilla public licen[cs]e"], ["1.0", "1.1", "2.0"]),
     "mpl ": ("mpl", ["mpl"], ["1.0", "1.1", "2.0"]),
     "epl": ("eclipse", ["eclipse public licen[cs]e"], ["1.0", "2.0"]),
+    "epl ": ("epl", ["epl"], ["1.0", "2.0"]),
     "cddl": ("distribution", ["common development and distribution licen[cs]e"], ["1.0", "1.1"]),
+    "cddl ": ("cddl", ["cddl"], ["1.0", "1.1"]),
     "eupl": ("european", ["european union public licen[cs]e"], ["1.0", "1.1", "1.2"]),
+    "eupl ": ("eupl", ["eupl"], ["1.0", "1.1", "1.2"]),
     "artistic": ("artistic", ["artistic licen[cs]e"], ["1.0", "2.0"]),
     "osl": ("open", ["open software licen[cs]e"], ["1.0", "2.0", "2.1", "3.0"]),
+    "osl ": ("osl", ["osl"], ["1.0", "2.0", "2.1", "3.0"]),
     "ofl": ("font", ["sil open font licen[cs]e", "open font licen[cs]e"], ["1.0", "1.1"]),
+    "ofl ": ("ofl", ["ofl"], ["1.0", "1.1"]),
     "bsl": ("boost", ["boost software licen[cs]e"], ["1.0"]),
+    "bsl ": ("bsl", ["bsl"], ["1.0"]),
     "zpl": ("zope", ["zope public licen[cs]e"], ["1.1", "2.0", "2.1"]),
     "python": ("python", ["python software foundation licen[cs]e"], ["2.0"]),
     "python ": ("psf", ["psf licen[cs]e"], ["2.0"]),
     "odbl": ("database", ["open database licen[cs]e"], ["1.0"]),
     "ms-pl": ("microsoft", ["microsoft public licen[cs]e"], []),
-    "isc": ("isc", ["isc licen[cs]e"], []),
-    "zlib": ("zlib", ["zlib licen[cs]e", "zlib libpng licen[cs]e"], []),
+    "isc": ("isc", ["isc licen[cs]e", "license identifier isc"], []),
+    "zlib": ("zlib", ["zlib licen[cs]e", "zlib libpng licen[cs]e", "license identifier zlib"], []),
     "wtfpl": ("wtfpl", ["wtfpl"], ["2.0"]),
     "unlicense": ("unlicense", ["the unlicense"], []),
     "bsd-2-clause": ("bsd", ["bsd 2 clause", "2 clause bsd", "simplified bsd licen[cs]e", "freebsd licen[cs]e"], []),
     "bsd-3-clause": ("bsd", ["bsd 3 clause", "3 clause bsd", "new bsd licen[cs]e", "modified bsd licen[cs]e"], []),
     "bsd-4-clause": ("bsd", ["bsd 4 clause", "4 clause bsd", "original bsd licen[cs]e"], []),
     "bsd": ("bsd", ["bsd licen[cs]e"], []),
-    "mit": ("mit", ["mit licen[cs]e"], []),
+    "mit": ("mit", ["mit licen[cs]e", "license identifier mit"], []),
     "mit ": ("expat", ["expat licen[cs]e"], []),
     "cc0": ("cc0", ["cc0", "cc0 universal"], ["1.0"]),
     "public-domain": ("domain", ["dedicated to the public domain", "released into the public domain"], []),
     "all-rights-reserved": ("reserved", ["all rights reserved"], []),
 }
+#: Short names that mean other things as well and count only with a version.
+ONLY_WITH_VERSION = {"apache", "epl", "cddl", "eupl", "osl", "ofl", "bsl"}
 #: Creative Commons clauses, in words and in short; they come with versions and ports.
 CLAUSES = {
     "cc-by": ("attribution", "by"),
-    "cc-by-sa": ("attribution sharealike", "by sa"),
-    "cc-by-nc": ("attribution noncommercial", "by nc"),
-    "cc-by-nd": ("attribution noderivatives", "by nd"),
-    "cc-by-nc-sa": ("attribution noncommercial sharealike", "by nc sa"),
-    "cc-by-nc-nd": ("attribution noncommercial noderivatives", "by nc nd"),
+    "cc-by-sa": ("attribution share ?alike", "by sa"),
+    "cc-by-nc": ("attribution non ?commercial", "by nc"),
+    "cc-by-nd": ("attribution no ?derivatives", "by nd"),
+    "cc-by-nc-sa": ("attribution non ?commercial share ?alike", "by nc sa"),
+    "cc-by-nc-nd": ("attribution non ?commercial no ?derivatives", "by nc nd"),
 }
 CC_VERSIONS = ["1.0", "2.0", "2.5", "3.0", "4.0"]
 #: Telling sentences of license texts: keyword, pattern, label.
@@ -110,7 +118,7 @@ def rules() -> tuple[Rule, ...]:
                 major, minor = version.split(".")
                 numbers = f"{major} {minor}" + (f"|{major}" if minor == "0" else "")
                 made.append((1, keyword, f"{spelled}{gap}(?:version |v )?(?:{numbers}|v{major}(?: {minor})?)", f"{label}-{version}", 0.9))
-            if spelled != "apache":
+            if spelled not in ONLY_WITH_VERSION:
                 made.append((2, keyword, spelled, label, 0.7))
     for label, (words, short) in CLAUSES.items():
         for keyword, spelled in (("commons", f"creative commons {words}"), ("cc", f"cc {short}")):

@@ -94,12 +94,24 @@ def test_versions_may_follow_short_names_at_once(text, label):
 def test_every_license_name_is_found_by_itself():
     phrases = [(pattern.replace(".{1,80}?", "acme"), label) for _, pattern, label in licenses.GRANTS]
     for family, (_, names, versions) in licenses.FAMILIES.items():
-        phrases += [(name, family.strip()) for name in names if name != "apache"]
+        phrases += [(name, family.strip()) for name in names if name not in licenses.ONLY_WITH_VERSION]
         phrases += [(f"{name} {version}", f"{family.strip()}-{version}") for name in names for version in versions]
     for phrase, label in phrases:
         assert label in licenses.scan(phrase.replace("[cs]", "s"))[5].split(","), phrase
 
 
+@pytest.mark.parametrize(
+    ("text", "labels"),
+    [
+        ("EPL-2.0", "epl-2.0"), ("EUPL-1.2", "eupl-1.2"), ("CDDL-1.0", "cddl-1.0"), ("OFL-1.1", "ofl-1.1"), ("BSL-1.0", "bsl-1.0"),
+        ("SPDX-License-Identifier: MIT", "mit"), ("SPDX-License-Identifier: ISC", "isc"), ("GNU Affero GPL v3", "agpl-3.0"),
+        ("Creative Commons Attribution-Share Alike 3.0", "cc-by-sa-3.0"), ("the EPL table", ""),
+    ],
+)
+def test_identifiers_and_spellings(text, labels):
+    assert licenses.scan(f"Under {text}.")[5] == labels
+
+
 def test_license_words_are_counted(spark):
     texts = [None, "", "a b-c é1", "  x\ty\nz  "]
     got = spark.createDataFrame(rows(*texts), SCHEMA).select("doc_id", licenses.licenses(F.col("text")).alias("f")).orderBy("doc_id").collect()
