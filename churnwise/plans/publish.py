@@ -56,11 +56,10 @@ def club_documents(spark: SparkSession, root: str, cfg: AuditConfig, date_format
     # The valid rows feed the figures, the drivers and the watchlist; materialise them once.
     valid = valid_members(newest_snapshots(spark, root)).checkpoint(eager=True)
     texts = DriverTexts.load(spark, root)
-    attributed = attach_linear_attributions(valid)
-    scored = score(attributed)
-    rep = figures_report(scored, texts, cfg, attributed)
-    watch = build_watchlist(attach_top_drivers(scored, cfg.top_n_drivers), cfg.threshold, cfg.months)
-    watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers", "attributions"))
+    scored = score(attach_top_drivers(attach_linear_attributions(valid), cfg.top_n_drivers).drop("attributions"))
+    rep = figures_report(scored, texts, cfg, scored)
+    watch = build_watchlist(scored, cfg.threshold, cfg.months)
+    watch = rank_watchlist(wide_drivers(watch, texts, cfg.top_n_drivers).drop("drivers"))
     return document(rep, _pinned_model(scored), cfg, F.lit("Logistic"), date_format), watch
 
 
@@ -125,7 +124,9 @@ def report_roundtrip(spark: SparkSession, root: str, as_of: date = DEFAULT_AS_OF
     out = out or work_dir(spark, "roundtrip")
     published = read_published(spark, write_client_report(spark, root, as_of, out), out)
     valid = valid_members(newest_snapshots(spark, root)).checkpoint(eager=True)
-    expected = figures_report(score(valid), DriverTexts.load(spark, root), AuditConfig(as_of=as_of), attach_linear_attributions(valid))
+    cfg = AuditConfig(as_of=as_of)
+    explained = attach_top_drivers(attach_linear_attributions(valid), cfg.top_n_drivers)
+    expected = figures_report(score(valid), DriverTexts.load(spark, root), cfg, explained)
     both = expected.join(published, "client_id", "left")
 
     def pair(field: str, written: Column, figure: Column) -> Column:
