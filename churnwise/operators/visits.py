@@ -94,10 +94,13 @@ def upsert_memberships(current: DataFrame | None, exports: DataFrame, path: str)
 
 
 def resolve_ids(scans: DataFrame, current: DataFrame) -> DataFrame:
-    """Trim member ids and take a membership's spelling when they match ignoring case."""
+    """Trim member ids and take a membership's spelling when they match ignoring case.
+
+    Memberships are shuffled, never sent whole to every task: stored compactly, a table of millions looks small.
+    """
     spelled = current.groupBy("client_id", F.lower("member_id").alias("_lid")).agg(F.min("member_id").alias("_known_id"))
     trimmed = scans.withColumn("member_id", F.trim("member_id")).withColumn("_lid", F.lower("member_id"))
-    joined = trimmed.join(spelled, ["client_id", "_lid"], "left")
+    joined = trimmed.join(spelled.hint("merge"), ["client_id", "_lid"], "left")
     return joined.withColumn("known", F.col("_known_id").isNotNull()).withColumn(
         "member_id", F.coalesce("_known_id", "member_id")
     ).drop("_known_id")
@@ -163,7 +166,7 @@ def features_as_of(current: DataFrame, visits: DataFrame, as_of: datetime = DEFA
     at = ts_lit(as_of)
     members = current.where(F.col("joined_on").isNotNull() & (F.col("joined_on").cast("timestamp") < at))
     counts = window_counts(visits.where("known"), at, window_days)
-    joined = members.join(counts, ["client_id", "member_id"], "left")
+    joined = members.join(counts.hint("merge"), ["client_id", "member_id"], "left")
     last = F.coalesce("_last", F.lit(0)).cast("double")
     prev = F.coalesce("_prev", F.lit(0)).cast("double")
     return joined.select(
