@@ -46,3 +46,10 @@ def test_number_rows_without_groups(spark):
     expect = sorted((a, b) for a, b in [(i % 7, i) for i in range(500)])
     assert [(x.a, x.b) for x in got] == expect
     assert [x.n for x in got] == list(range(1, 501))
+
+
+def test_numbered_rows_stay_where_they_are(spark):
+    rows = spark.range(100).selectExpr("id % 3 AS club")
+    numbered = number_rows(rows, ["club"], ["club"])
+    assert "BuildLeft" not in numbered._jdf.queryExecution().executedPlan().toString()
+    assert sorted(map(tuple, numbered.collect())) == sorted((i % 3, i // 3 + 1) for i in range(100))
