@@ -43,14 +43,19 @@ PLANES = 4
 APART = 86
 #: Characters of text signed together, which bounds the memory of a step.
 TOGETHER = 1_000_000
-MIX = np.uint64(0xBF58476D1CE4E5B9)
+MIX, MIX_AGAIN = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
+SHIFTS = np.uint64(30), np.uint64(27), np.uint64(31)
 
 
 def mixed(x: np.ndarray) -> np.ndarray:
     """Spread 64-bit numbers evenly."""
-    x = (x ^ (x >> np.uint64(30))) * MIX
-    x = (x ^ (x >> np.uint64(27))) * np.uint64(0x94D049BB133111EB)
-    return x ^ (x >> np.uint64(31))
+    first, second, third = SHIFTS
+    x = x ^ (x >> first)
+    x *= MIX
+    x ^= x >> second
+    x *= MIX_AGAIN
+    x ^= x >> third
+    return x
 
 
 def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
@@ -63,23 +68,26 @@ def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     real = pc.not_equal(words.flatten(), "")
     of = np.asarray(pc.list_parent_indices(words).filter(real), dtype=np.int64)
     coded = words.flatten().filter(real).dictionary_encode()
-    hashes = pd.util.hash_array(np.asarray(coded.dictionary.to_pylist(), dtype=object), categorize=False)[np.asarray(coded.indices)]
+    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[np.asarray(coded.indices)]
     sizes = np.bincount(of, minlength=len(texts))
     counts = np.where(sizes, np.maximum(1, sizes - SHINGLE + 1), 0)
-    ends = np.cumsum(sizes)
-    last = np.repeat(ends, counts)
-    at = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts - (ends - sizes), counts)
-    out = np.zeros(len(at), dtype=np.uint64)
+    # Short texts are filled up with zeros, so that a shingle never reaches into the next text.
+    room = np.where(sizes, np.maximum(sizes, SHINGLE), 0)
+    filled = np.zeros(room.sum() + SHINGLE, dtype=np.uint64)
+    filled[np.arange(len(of)) + np.repeat(np.cumsum(room - sizes) - (room - sizes), sizes)] = hashes
+    out = np.zeros(room.sum(), dtype=np.uint64)
     for k in range(SHINGLE):
-        word = np.where(at + k < last, hashes[np.minimum(at + k, len(hashes) - 1)], np.uint64(0)) if len(at) else hashes
-        out = mixed(out + np.uint64(k + 1)) + word
-    return mixed(out), counts
+        out = mixed(out + np.uint64(k + 1))
+        out += filled[k : k + len(out)]
+    first = np.arange(counts.sum()) + np.repeat(np.cumsum(room - counts) - (room - counts), counts)
+    return mixed(out[first]), counts
 
 
 def signatures(items: np.ndarray, counts: np.ndarray, places: int) -> np.ndarray:
     """ProbMinHash signature of each multiset; ``counts`` tells how many items each one has."""
     of = np.repeat(np.arange(len(counts)), counts)
-    order = np.lexsort((items, of))
+    order = np.argsort(items)
+    order = order[np.argsort(of[order].astype(np.min_scalar_type(len(counts))), kind="stable")]
     item, of = items[order], of[order]
     first = np.flatnonzero(np.concatenate([[True], (item[1:] != item[:-1]) | (of[1:] != of[:-1])])[: len(item)])
     weight = 1 + np.log(np.diff(np.append(first, len(item))))
@@ -87,15 +95,31 @@ def signatures(items: np.ndarray, counts: np.ndarray, places: int) -> np.ndarray
     weight /= np.bincount(of, weights=weight)[of]
     earliest = np.full(len(counts) * places, np.inf)
     winner = np.zeros(len(counts) * places, dtype=np.uint64)
-    time, state = np.zeros(len(item)), item
+    latest = np.full(len(counts), np.inf)
+    time, state, drawn = np.zeros(len(item)), item, 0
     while len(item):
-        state = mixed(state + MIX)
-        time = time - np.log(((state >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53) / weight
-        place = of * places + (mixed(state) % np.uint64(places)).astype(np.int64)
-        np.minimum.at(earliest, place, time)
-        won = earliest[place] == time
-        winner[place[won]] = item[won]
-        still = time < earliest.reshape(-1, places).max(axis=1)[of]
+        # The few shingles of short texts are drawn often, so each turn draws more arrivals at once.
+        draws = max(1, drawn // 3)
+        drawn += draws
+        states = np.empty((draws, len(item)), dtype=np.uint64)
+        for k in range(draws):
+            states[k] = state = mixed(state + MIX)
+        times = np.log(((states >> np.uint64(11)).astype(np.float64) + 0.5) / 2**53)
+        times /= -weight
+        times[0] += time
+        times = np.cumsum(times, axis=0) if draws > 1 else times
+        time = times[-1]
+        place = (mixed(states) % np.uint64(places)).astype(np.int64)
+        place += of * places
+        place, times = place.ravel(), times.ravel()
+        early = np.flatnonzero(times < earliest[place])
+        place, times = place[early], times[early]
+        np.minimum.at(earliest, place, times)
+        won = earliest[place] == times
+        winner[place[won]] = item[early[won] % len(item)]
+        open_ = np.flatnonzero(np.bincount(of, minlength=len(counts)))
+        latest[open_] = earliest.reshape(-1, places)[open_].max(axis=1)
+        still = np.flatnonzero(time < latest[of])
         item, weight, of, time, state = item[still], weight[still], of[still], time[still], state[still]
     return winner.reshape(-1, places)
 
@@ -206,15 +230,17 @@ def meetings(groups: DataFrame, roots: DataFrame) -> DataFrame:
     return placed.join(largest.where("classes > 1").drop("classes"), "band")
 
 
-def duplicate_classes(documents: DataFrame) -> DataFrame:
+def duplicate_classes(documents: DataFrame, keyed: DataFrame | None = None) -> DataFrame:
     """Text keys of all documents that have an equal or a similar one, with their class.
 
     Returns ``key, root, first``: ``root`` is the same for all texts of a class, and ``first``
-    holds the smallest ``doc_id`` in it and the key of that document's text.
+    holds the smallest ``doc_id`` in it and the key of that document's text.  ``keyed`` may give the
+    ``doc_id`` and ``key`` of all documents where they are stored already.
     """
     make_importable(documents.sparkSession)
     own = F.struct(F.col("doc_id").isNull().alias("missing"), "doc_id", "key")
-    keys = documents.select("doc_id", text_key().alias("key")).where("key IS NOT NULL")
+    keyed = documents.select("doc_id", text_key().alias("key")) if keyed is None else keyed
+    keys = keyed.select("doc_id", "key").where("key IS NOT NULL")
     texts = stored(keys.groupBy("key").agg(F.min(own).alias("first"), F.count("*").alias("n")), "texts")
     grouped = texts.join(similar_texts(documents).withColumnRenamed("node", "key"), "key", "left").withColumn("root", F.coalesce("root", "key"))
     sizes = grouped.groupBy("root").agg(F.min("first").alias("first"), F.sum("n").alias("n")).where("n > 1").drop("n")

@@ -139,7 +139,7 @@ def pack_documents(spark: SparkSession, root: str) -> DataFrame:
     Returns a row per piece: ``doc_id, piece, start, size, source, cluster, sequence, place``.
     """
     documents = read_table(spark, root, "documents").select("doc_id", "source", "text")
-    classes = duplicate_classes(documents).select(F.col("key").alias("_key"), "root")
-    sized = documents.select("doc_id", "source", text_key().alias("key"), word_count(F.col("text")).alias("size"))
+    sized = stored(documents.select("doc_id", "source", text_key().alias("key"), word_count(F.col("text")).alias("size")), "sizes")
+    classes = duplicate_classes(documents, sized).select(F.col("key").alias("_key"), "root")
     clustered = sized.join(small_side(classes), F.col("key") == F.col("_key"), "left")
-    return pack(stored(clustered.select("doc_id", "source", F.coalesce("root", "key").alias("cluster"), "size"), "sizes"))
+    return pack(stored(clustered.select("doc_id", "source", F.coalesce("root", "key").alias("cluster"), "size"), "clustered"))

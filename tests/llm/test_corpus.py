@@ -1,6 +1,7 @@
 """Operators that compare or arrange documents, against brute force and the laws they keep."""
 
 import hashlib
+import re
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -8,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from churnwise.llm import components, fingerprints, mixing, near_duplicates, neighbours, packing
+from churnwise.llm import components, corpus, fingerprints, mixing, near_duplicates, neighbours, packing
 
 # All texts here are made up for the tests.
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, row string, key long"
@@ -89,6 +90,25 @@ def test_components_of_a_long_chain(spark):
     assert got == {i: 0 for i in range(41)} | {100: 100, 101: 100, 102: 100}
 
 
+def test_short_texts_are_signed_in_few_turns(monkeypatch):
+    turns = []
+
+    class Counting:
+        def __getattr__(self, name):
+            turns.extend([1] if name == "log" else [])
+            return getattr(np, name)
+
+    monkeypatch.setattr(near_duplicates, "np", Counting())
+    places = near_duplicates.signatures(np.array([7], dtype=np.uint64), np.array([1]), 320)
+    assert (places == 7).all() and len(turns) < 50
+
+
+def test_words_are_counted_between_white_space(spark):
+    texts = [None, "", " ", "\n a\x0b\x0c b\r\t", "a", "a  b ", "\xa0a", "\x1ca \x85 b"]
+    got = spark.createDataFrame([(t,) for t in texts], "text string").select(corpus.word_count(F.col("text"))).collect()
+    assert [n for (n,) in got] == [len(re.findall(r"[^\x20\x09-\x0D]+", t or "")) for t in texts]
+
+
 def test_packing_keeps_words_sizes_and_conflicts(spark, texts):
     packed = packing.pack_texts(frame(spark, texts), 512).toPandas()
     taken = packed.groupby("doc_id")["size"].sum().to_dict()
