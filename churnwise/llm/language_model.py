@@ -5,7 +5,8 @@ Documents are cut into blocks of a few million characters, each block asks for t
 n-grams, and the answers are built into a small trie for that block:
 
 1. Every block sends its distinct n-grams, as hashes with their local training counts, to
-   shards by hash.  A shard adds up the counts and answers each block.
+   shards by hash.  A shard adds up the counts and answers each block.  The more shards there
+   are, the more blocks send their n-grams in common rows, so that rows grow like the corpus.
 2. A block builds a trie from the answers.  A level holds, per context, the words seen after
    it.  A word number is stored plus its context's offset, so a level is one growing sequence,
    kept in Elias-Fano form next to quantised log-probabilities; the pointers from contexts to
@@ -31,9 +32,11 @@ from pyspark.sql import functions as F
 from ..session import make_importable
 from .corpus import fold, read_table, stored
 
-#: Characters of an average block, the documents whose n-grams are asked for together.
+#: Characters of a block, the texts whose n-grams are counted together.  A longer text is not divided.
 ROOM = 1 << 21
-#: A text of more than so many times the average length is a block of its own.
+#: Rows that a block adds for each level, as long as a batch of blocks has room.
+ROWS = 64
+#: Blocks of the longest batch, whose texts and n-grams have to fit into a task's memory.
 LONG = 8
 #: Weight of the shorter context's estimate, in words.
 PRIOR = 20.0
@@ -216,46 +219,79 @@ def restore(steps: np.ndarray) -> np.ndarray:
     return steps * (-LOWEST / STEPS)
 
 
-def ask(order: int, shards: int):
-    """Per block, the distinct n-grams for each shard."""
+def numbered(batches: Iterator[pa.RecordBatch], room: int) -> Iterator[tuple[np.ndarray, pa.RecordBatch]]:
+    """The block of each text of a partition: one ends after every ``room`` characters.
 
-    def blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.Table]:
+    ``row`` counts texts from a start of its own in each partition, and blocks are counted from there too.
+    """
+    chars = 0
+    for batch in batches:
+        if len(batch):
+            ends = chars + np.cumsum(np.asarray(pc.fill_null(pc.utf8_length(batch["text"]), 0), dtype=np.int64) + 1)
+            chars = int(ends[-1])
+            yield (batch["row"][0].as_py() >> 33 << 33) + (ends - 1) // room, batch
+
+
+def number(room: int):
+    """Texts with the number of their block."""
+
+    def with_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for blocks, batch in numbered(batches, room):
+            yield pa.RecordBatch.from_arrays([*(batch[c] for c in ("doc_id", "text", "held_out")), pa.array(blocks)], ["doc_id", "text", "held_out", "block"])
+
+    return with_blocks
+
+
+def ask(order: int, shards: int, together: int, room: int):
+    """Per batch of blocks, the distinct n-grams of each block for each shard."""
+
+    def whole(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[int, pa.Table]]:
         held: list[pa.RecordBatch] = []
-        for batch in batches:
-            alone = np.asarray(batch["block"]) < 0
-            yield from (pa.Table.from_batches([batch.slice(i, 1)]) for i in np.flatnonzero(alone))
-            batch = batch.filter(pa.array(~alone))
-            numbers = np.asarray(batch["block"])
-            cuts = [0, *(np.flatnonzero(np.diff(numbers)) + 1), len(numbers)] if len(numbers) else []
+        last = None
+        for blocks, batch in numbered(batches, room):
+            cuts = [0, *(np.flatnonzero(np.diff(blocks)) + 1).tolist(), len(blocks)]
             for a, b in zip(cuts, cuts[1:], strict=False):
-                if held and held[0]["block"][0] != batch["block"][a]:
-                    yield pa.Table.from_batches(held)
+                if held and last != blocks[a]:
+                    yield last, pa.Table.from_batches(held)
                     held = []
+                last = int(blocks[a])
                 held.append(batch.slice(a, b - a))
         if held:
-            yield pa.Table.from_batches(held)
+            yield last, pa.Table.from_batches(held)
+
+    def rows(batch: int, waiting: dict) -> Iterator[pa.RecordBatch]:
+        for level in range(order):
+            sent = [(batch, s, level, *map(list, zip(*parts, strict=True))) for (k, s), parts in waiting.items() if k == level]
+            yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row, strict=True)) for row in sent], schema=ASKED)
 
     def asked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for table in blocks(batches):
+        waiting: dict[tuple[int, int], list[tuple[int, bytes, bytes]]] = {}
+        last = None
+        for block, table in whole(batches):
+            if waiting and last != block // together:
+                yield from rows(last, waiting)
+                waiting = {}
+            last = block // together
             tokens = Tokens(table["text"].combine_chunks(), order)
             training = ~np.asarray(table["held_out"])
             for level, (_, _, hashes) in enumerate(tokens.grams):
                 order_of = np.argsort(hashes)
                 sent, counts = hashes[order_of], tokens.counts(level, training)[order_of].astype(np.uint32)
                 cuts = np.searchsorted(sent, shard_starts(shards)).tolist() + [len(sent)]
-                rows = [
-                    (int(table["block"][0].as_py()), s, level, pack(np.diff(sent[a:b], prepend=np.uint64(0))), pack(counts[a:b]))
-                    for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False))
-                    if a < b
-                ]
-                yield pa.RecordBatch.from_pylist([dict(zip(ASKED.names, row, strict=True)) for row in rows], schema=ASKED)
+                for s, (a, b) in enumerate(zip(cuts, cuts[1:], strict=False)):
+                    if a < b:
+                        waiting.setdefault((level, s), []).append((block, pack(np.diff(sent[a:b], prepend=np.uint64(0))), pack(counts[a:b])))
+        if waiting:
+            yield from rows(last, waiting)
 
     return asked
 
 
-ASKED = pa.schema([("block", pa.int64()), ("shard", pa.int32()), ("level", pa.int32()), ("hashes", pa.binary()), ("counts", pa.binary())])
-ASKED_DDL = "block long, shard int, level int, hashes binary, counts binary"
-ANSWERED_DDL = "block long, shard int, level int, counts binary, tokens long, words long"
+ASKED = pa.schema(
+    [("batch", pa.int64()), ("shard", pa.int32()), ("level", pa.int32()), ("blocks", pa.list_(pa.int64())), ("hashes", pa.list_(pa.binary())), ("counts", pa.list_(pa.binary()))]
+)
+ASKED_DDL = "batch long, shard int, level int, blocks array<long>, hashes array<binary>, counts array<binary>"
+ANSWERED_DDL = "batch long, shard int, level int, blocks array<long>, counts array<binary>, tokens long, words long"
 
 
 def shard_starts(shards: int) -> np.ndarray:
@@ -264,12 +300,13 @@ def shard_starts(shards: int) -> np.ndarray:
 
 def answer(group: pd.DataFrame) -> pd.DataFrame:
     """Add up the counts of one level of one shard and answer every block in the order it asked."""
-    asked = [np.cumsum(unpack(h, np.uint64), dtype=np.uint64) for h in group["hashes"]]
+    asked = [np.cumsum(unpack(h, np.uint64), dtype=np.uint64) for row in group["hashes"] for h in row]
     known, place = np.unique(np.concatenate(asked), return_inverse=True)
-    total = np.bincount(place, weights=np.concatenate([unpack(c, np.uint32) for c in group["counts"]]), minlength=len(known)).astype(np.int64)
-    cuts = np.cumsum([len(a) for a in asked])[:-1]
-    out = group[["block", "shard", "level"]].copy()
-    out["counts"] = [pack(total[p]) for p in np.split(place, cuts)]
+    own = np.concatenate([unpack(c, np.uint32) for row in group["counts"] for c in row])
+    total = np.bincount(place, weights=own, minlength=len(known)).astype(np.int64)
+    answers = iter(np.split(place, np.cumsum([len(a) for a in asked])[:-1]))
+    out = group[["batch", "shard", "level", "blocks"]].copy()
+    out["counts"] = [[pack(total[next(answers)]) for _ in row] for row in group["hashes"]]
     out["tokens"], out["words"] = 0, 0
     if len(out) and out["level"].iloc[0] == 0:
         first = out.index[0]
@@ -282,8 +319,17 @@ SCORED_DDL = "doc_id long, held_out boolean, n_tokens long, n_known long, base_s
 
 def scorer(order: int, all_tokens: int, all_words: int):
     def scored(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        tokens = Tokens(texts["text"].combine_chunks() if len(texts) else pa.array([], pa.string()), order)
-        answers = answers.select(["level", "shard", "counts"]).to_pandas().sort_values(["level", "shard"])
+        answers = answers.combine_chunks()
+        row = pc.list_parent_indices(answers["blocks"])
+        flat = pa.table({c: answers[c].take(row) for c in ("level", "shard")} | {c: pc.list_flatten(answers[c]) for c in ("blocks", "counts")})
+        parts = []
+        for b in np.unique(np.asarray(texts["block"])).tolist():
+            own = flat.filter(pc.equal(flat["blocks"], b)).to_pandas().sort_values(["level", "shard"])
+            parts.append(score_block(texts.filter(pc.equal(texts["block"], b)), own))
+        return pa.concat_tables(parts)
+
+    def score_block(texts: pa.Table, answers: pd.DataFrame) -> pa.Table:
+        tokens = Tokens(texts["text"].combine_chunks(), order)
         counts = []
         for level, (_, _, hashes) in enumerate(tokens.grams):
             got = [unpack(c, np.int64) for c in answers.loc[answers["level"] == level, "counts"]]
@@ -296,7 +342,7 @@ def scorer(order: int, all_tokens: int, all_words: int):
         starts = tokens.ends - tokens.sizes + 1
 
         def per_text(values: np.ndarray) -> np.ndarray:
-            return np.add.reduceat(values, starts) if len(starts) else values
+            return np.add.reduceat(values, starts)
 
         return pa.table(
             {
@@ -324,17 +370,16 @@ def score_texts(documents: DataFrame, order: int = 3) -> DataFrame:
     make_importable(spark)
     size = documents.agg(F.count("*").alias("rows"), F.sum(F.length("text")).alias("chars")).first()
     chars = max(size.chars or 0, size.rows, 1)
-    mean = chars / max(size.rows, 1)
-    row = F.monotonically_increasing_id()
-    block = F.when(F.length("text") > LONG * mean, -1 - row).otherwise(F.floor(row / max(1, int(ROOM / mean))))
-    rows = documents.select("doc_id", "text", "held_out", block.alias("block"))
     shards = -(-chars // (4 * ROOM))
-    asked = rows.select("block", "text", "held_out").mapInArrow(ask(order, shards), ASKED_DDL)
+    together = min(LONG, -(-shards // ROWS))
+    rows = documents.select("doc_id", "text", "held_out", F.monotonically_increasing_id().alias("row"))
+    asked = rows.select("text", "held_out", "row").mapInArrow(ask(order, shards, together, ROOM), ASKED_DDL)
     answers = stored(asked.groupBy("shard", "level").applyInPandas(answer, ANSWERED_DDL), "counts")
     total = answers.agg(F.sum("tokens").alias("tokens"), F.sum("words").alias("words")).first()
     all_tokens, all_words = total.tokens or 0, total.words or 0
-    blocks = rows.groupBy("block").cogroup(answers.groupBy("block"))
-    return blocks.applyInArrow(scorer(order, all_tokens, all_words), SCORED_DDL).withColumn("train_tokens", F.lit(all_tokens).cast("long"))
+    texts = rows.mapInArrow(number(ROOM), "doc_id long, text string, held_out boolean, block long")
+    batches = texts.withColumn("batch", F.expr(f"block div {together}")).groupBy("batch").cogroup(answers.groupBy("batch"))
+    return batches.applyInArrow(scorer(order, all_tokens, all_words), SCORED_DDL).withColumn("train_tokens", F.lit(all_tokens).cast("long"))
 
 
 def score_documents(spark: SparkSession, root: str) -> DataFrame:

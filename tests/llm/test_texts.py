@@ -174,6 +174,21 @@ def test_model_matches_counting_by_hand(spark, scratch, order, monkeypatch):
         assert got[i].score == pytest.approx(score, abs=2e-4 * len(own))
 
 
+def test_rows_sent_for_counts_grow_like_the_corpus(spark, scratch, monkeypatch):
+    monkeypatch.setattr(language_model, "ROOM", 800)
+    monkeypatch.setattr(language_model, "ROWS", 3, raising=False)
+    sent, scores, keep = [], [], language_model.stored
+    monkeypatch.setattr(language_model, "stored", lambda df, name: [out := keep(df, name), sent.append(out.count())][0])
+    for n in (2, 8):
+        # One text in ten is long.
+        texts = [" ".join(f"w{(i * k * k) % 97}" for k in range(200 if i % 10 == 0 else 5)) for i in range(1, 50 * n + 1)]
+        made = spark.createDataFrame([(i, t, False) for i, t in enumerate(texts)], "doc_id long, text string, held_out boolean")
+        made.coalesce(1).write.parquet(f"{scratch}/{n}")
+        scores.append({r.doc_id: r.n_known == r.n_tokens for r in language_model.score_texts(spark.read.parquet(f"{scratch}/{n}")).collect()})
+    assert sent[1] < 6 * sent[0]
+    assert [len(s) for s in scores] == [100, 400] and all(all(s.values()) for s in scores)
+
+
 def test_stored_documents_are_scored_with_two_words_of_context(spark, scratch):
     # After "b" come "c" and "d" equally often; only the word before "b" tells which.
     texts = ["a b c", "x b d"] * 100 + ["a b c", "a b d"] * 20
