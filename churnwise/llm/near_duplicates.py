@@ -68,7 +68,7 @@ def shingles(texts: pd.Series) -> tuple[np.ndarray, np.ndarray]:
     real = pc.not_equal(words.flatten(), "")
     of = np.asarray(pc.list_parent_indices(words).filter(real), dtype=np.int64)
     coded = words.flatten().filter(real).dictionary_encode()
-    hashes = pd.util.hash_array(coded.dictionary.to_numpy(zero_copy_only=False), categorize=False)[np.asarray(coded.indices)]
+    hashes = pd.util.hash_array(coded.dictionary.cast(pa.large_binary()).to_numpy(zero_copy_only=False), categorize=False)[np.asarray(coded.indices)]
     sizes = np.bincount(of, minlength=len(texts))
     counts = np.where(sizes, np.maximum(1, sizes - SHINGLE + 1), 0)
     # Short texts are filled up with zeros, so that a shingle never reaches into the next text.
